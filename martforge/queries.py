@@ -17,7 +17,9 @@ from martforge.operators.core import CORE_RELATIONS_SQL
 from martforge.operators.dimensions import DIMENSIONS_SQL
 from martforge.operators.facts import FACTS_SQL
 from martforge.operators.rollups import ORDER_AGGREGATES_SQL, ORDER_ROLLUP_SQL
-from martforge.operators.star import build_marts
+from martforge.operators import quality, suites
+from martforge.operators.star import FACTS, build_marts
+from martforge.session import checkpointed
 from martforge.sources.extracts import read_extract, read_extracts
 
 # Report date of the registered customer-value jobs; recency counts to it.
@@ -156,3 +158,205 @@ def order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.order_rollup(
         core["orders"], core["order_payment"], core["order_items"], core["order_reviews"]
     )
+
+
+# ---- single checks on raw extracts ---------------------------------------
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews that were never answered."""
+    reviews = read_extract(spark, source_dir, "raw_order_reviews")
+    return quality.run_checks(
+        "raw_order_reviews", reviews, [quality.not_null("review_answer_timestamp")]
+    )
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids filed more than once."""
+    reviews = read_extract(spark, source_dir, "raw_order_reviews")
+    return quality.run_checks("raw_order_reviews", reviews, [quality.unique("review_id")])
+
+
+def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same review id filed twice for the same order."""
+    reviews = read_extract(spark, source_dir, "raw_order_reviews")
+    return quality.run_checks(
+        "raw_order_reviews", reviews, [quality.unique_combination("review_id", "order_id")]
+    )
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order statuses outside the eight known ones."""
+    orders = read_extract(spark, source_dir, "raw_orders")
+    return quality.run_checks(
+        "raw_orders", orders, [quality.accepted_values("order_status", suites.ORDER_STATUSES)]
+    )
+
+
+def check_between(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment instalments below one."""
+    payments = read_extract(spark, source_dir, "raw_order_payments")
+    return quality.run_checks(
+        "raw_order_payments", payments, [quality.between("payment_installments", 1)]
+    )
+
+
+def check_expression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative product weights."""
+    products = read_extract(spark, source_dir, "raw_products")
+    return quality.run_checks(
+        "raw_products", products, [quality.expression("product_weight_g >= 0")]
+    )
+
+
+def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose order is missing from the order extract."""
+    items = read_extract(spark, source_dir, "raw_order_items")
+    orders = read_extract(spark, source_dir, "raw_orders")
+    return quality.run_checks(
+        "raw_order_items",
+        items,
+        [quality.relationship("order_id", "raw_orders", "order_id")],
+        {"raw_orders": orders},
+    )
+
+
+def check_columns_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order extract has exactly the eight expected columns."""
+    orders = read_extract(spark, source_dir, "raw_orders")
+    return quality.run_checks(
+        "raw_orders", orders, [quality.columns_match(suites.ORDER_EXTRACT_COLUMNS)]
+    )
+
+
+# ---- suites -----------------------------------------------------------------
+
+
+def suite_staging_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return suites.run_suite(
+        suites.SUITE_STAGING_ORDERS, {"raw_orders": read_extract(spark, source_dir, "raw_orders")}
+    )
+
+
+def suite_core(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strict core suite on the nine core relations, materialised first so
+    that each relation is computed once for all of its checks."""
+    return suites.run_suite(suites.SUITE_CORE, checkpointed(_core(spark, source_dir)))
+
+
+def suite_marts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The strict mart suite on the eight materialised mart tables."""
+    return suites.run_suite(suites.SUITE_MARTS, checkpointed(_marts(spark, source_dir, as_of)))
+
+
+def _facts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
+    marts = _marts(spark, source_dir, as_of)
+    return checkpointed({name: marts[name] for name in FACTS})
+
+
+def suite_mart_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    marts = _marts(spark, source_dir)
+    return suites.run_suite(suites.SUITE_MART_SALES, checkpointed({"fct_sales": marts["fct_sales"]}))
+
+
+def suite_mart_customers(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    marts = _marts(spark, source_dir, as_of)
+    return suites.run_suite(
+        suites.SUITE_MART_CUSTOMERS, checkpointed({"fct_customers": marts["fct_customers"]})
+    )
+
+
+def suite_mart_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    marts = _marts(spark, source_dir)
+    return suites.run_suite(
+        suites.SUITE_MART_PRODUCT, checkpointed({"fct_product": marts["fct_product"]})
+    )
+
+
+def suite_invoice_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return suites.run_suite(
+        suites.SUITE_INVOICE_CONFORMANCE,
+        {"raw_invoices": read_extract(spark, source_dir, "raw_invoices")},
+    )
+
+
+def soft_mart_validation(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The three soft suites on the facts as built (17 checks)."""
+    facts_ = _facts(spark, source_dir, as_of)
+    reports = [suites.run_suite(s, facts_) for s in suites.SOFT_SUITES]
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+# Reference SQL (DuckDB) for the single-check jobs over the raw extracts.
+CHECK_NOT_NULL_SQL = """
+SELECT 'raw_order_reviews' AS table_name, 'not_null' AS check_name,
+       'review_answer_timestamp' AS column_name, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE review_answer_timestamp IS NULL) AS failing_rows,
+       CAST(NULL AS BIGINT) AS failing_values,
+       COUNT(*) FILTER (WHERE review_answer_timestamp IS NULL) = 0 AS success
+FROM raw_order_reviews
+"""
+
+CHECK_UNIQUE_SQL = """
+WITH counted AS (SELECT review_id, COUNT(*) AS n FROM raw_order_reviews GROUP BY review_id)
+SELECT 'raw_order_reviews' AS table_name, 'unique' AS check_name, 'review_id' AS column_name,
+       CAST(COALESCE(SUM(n), 0) AS BIGINT) AS row_count,
+       CAST(COALESCE(SUM(n) FILTER (WHERE review_id IS NOT NULL AND n > 1), 0) AS BIGINT) AS failing_rows,
+       COUNT(*) FILTER (WHERE review_id IS NOT NULL AND n > 1) AS failing_values,
+       COUNT(*) FILTER (WHERE review_id IS NOT NULL AND n > 1) = 0 AS success
+FROM counted
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+WITH counted AS (
+    SELECT review_id, order_id, COUNT(*) AS n FROM raw_order_reviews GROUP BY review_id, order_id
+)
+SELECT 'raw_order_reviews' AS table_name, 'unique_combination' AS check_name,
+       'review_id,order_id' AS column_name, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS row_count,
+       CAST(COALESCE(SUM(n) FILTER (WHERE (review_id IS NOT NULL OR order_id IS NOT NULL) AND n > 1), 0)
+            AS BIGINT) AS failing_rows,
+       COUNT(*) FILTER (WHERE (review_id IS NOT NULL OR order_id IS NOT NULL) AND n > 1) AS failing_values,
+       COUNT(*) FILTER (WHERE (review_id IS NOT NULL OR order_id IS NOT NULL) AND n > 1) = 0 AS success
+FROM counted
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT 'raw_orders' AS table_name, 'accepted_values' AS check_name, 'order_status' AS column_name,
+       COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE order_status NOT IN ('delivered', 'shipped', 'invoiced', 'processing',
+           'created', 'canceled', 'unavailable', 'approved')) AS failing_rows,
+       COUNT(DISTINCT order_status) FILTER (WHERE order_status NOT IN ('delivered', 'shipped',
+           'invoiced', 'processing', 'created', 'canceled', 'unavailable', 'approved')) AS failing_values,
+       COUNT(*) FILTER (WHERE order_status NOT IN ('delivered', 'shipped', 'invoiced', 'processing',
+           'created', 'canceled', 'unavailable', 'approved')) = 0 AS success
+FROM raw_orders
+"""
+
+CHECK_BETWEEN_SQL = """
+SELECT 'raw_order_payments' AS table_name, 'between' AS check_name,
+       'payment_installments' AS column_name, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE payment_installments < 1) AS failing_rows,
+       CAST(NULL AS BIGINT) AS failing_values,
+       COUNT(*) FILTER (WHERE payment_installments < 1) = 0 AS success
+FROM raw_order_payments
+"""
+
+CHECK_EXPRESSION_SQL = """
+SELECT 'raw_products' AS table_name, 'expression' AS check_name,
+       'product_weight_g >= 0' AS column_name, COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE NOT (product_weight_g >= 0)) AS failing_rows,
+       CAST(NULL AS BIGINT) AS failing_values,
+       COUNT(*) FILTER (WHERE NOT (product_weight_g >= 0)) = 0 AS success
+FROM raw_products
+"""
+
+CHECK_RELATIONSHIP_SQL = """
+SELECT 'raw_order_items' AS table_name, 'relationship' AS check_name, 'order_id' AS column_name,
+       COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE i.order_id IS NOT NULL AND i.order_id NOT IN
+           (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)) AS failing_rows,
+       CAST(NULL AS BIGINT) AS failing_values,
+       COUNT(*) FILTER (WHERE i.order_id IS NOT NULL AND i.order_id NOT IN
+           (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)) = 0 AS success
+FROM raw_order_items i
+"""

@@ -43,3 +43,15 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def checkpointed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialise each table in the session's checkpoint folder and cut its
+    lineage, so that several checks or readers do not recompute it.
+
+    Reliable checkpoints survive the loss of executors (unlike local ones).
+    """
+    if not tables:
+        return {}
+    work_root(next(iter(tables.values())).sparkSession)
+    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
