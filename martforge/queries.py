@@ -360,3 +360,104 @@ SELECT 'raw_order_items' AS table_name, 'relationship' AS check_name, 'order_id'
            (SELECT order_id FROM raw_orders WHERE order_id IS NOT NULL)) = 0 AS success
 FROM raw_order_items i
 """
+
+
+# ---- pipeline jobs ------------------------------------------------------------
+# Each registered run works in a fresh warehouse folder under the session's
+# checkpoint directory; a production schedule passes its own fixed root instead.
+
+
+def _fresh_root(spark: SparkSession) -> str:
+    import uuid
+
+    from martforge.session import work_root
+
+    return f"{work_root(spark)}/warehouse-{uuid.uuid4().hex[:12]}"
+
+
+def _run(spark: SparkSession, source_dir: str, stop_after: str | None = None, **kw):
+    from martforge.plans.refresh import RefreshRun
+
+    run = RefreshRun(spark, source_dir, kw.pop("root", None) or _fresh_root(spark), AS_OF, stop_after=stop_after, **kw)
+    run.run()
+    return run
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily rebuild: one row per stage with its status and row count."""
+    return _run(spark, source_dir).report()
+
+
+def raw_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the nine extracts into staging; one row per extract."""
+    from martforge.plans.storage import Warehouse
+    from martforge.sources.staging import ingest_extracts, ingest_report
+
+    warehouse = Warehouse(spark, _fresh_root(spark))
+    return ingest_report(spark, ingest_extracts(warehouse, source_dir, "ingest"))
+
+
+def core_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the nine core relations, then run the strict core suite."""
+    run = _run(spark, source_dir, stop_after="core_checks")
+    current = run.warehouse.current("core")
+    return spark.createDataFrame(
+        [(name, t.row_count) for name, t in sorted(current.items())],
+        "table_name string, row_count bigint",
+    )
+
+
+def mart_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the eight mart tables, check them, and publish them."""
+    run = _run(spark, source_dir, stop_after="publish")
+    return spark.createDataFrame(
+        [(name, t.row_count) for name, t in sorted(run.pending_marts.items())],
+        "table_name string, row_count bigint",
+    )
+
+
+def publish_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The manifest rows of a run: the three facts once every strict check passed."""
+    return _run(spark, source_dir, stop_after="publish").manifest()
+
+
+def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop a rebuild after its marts are written (before they are checked and
+    published), run it again, and list the published mart tables."""
+    first = _run(spark, source_dir, stop_after="marts")
+    second = _run(spark, source_dir, root=first.root)
+    return second.published_marts()
+
+
+def validation_history_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every suite of the rebuild under run id 'r1', retry the whole run,
+    and return the run's history (the retry adds no rows)."""
+    from martforge.plans.history import read_history
+
+    first = _run(spark, source_dir, run_id="r1")
+    second = _run(spark, source_dir, run_id="r1", root=first.root)
+    return read_history(spark, second.history_path, "r1")
+
+
+def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks, passed, failed and verdict per suite and table over one run."""
+    from martforge.plans.history import read_history
+    from martforge.plans.history import validation_summary as summarize
+
+    run = _run(spark, source_dir)
+    return summarize(read_history(spark, run.history_path, run.run_id))
+
+
+def quality_gate_verdict(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Strict failures per layer and whether later layers are blocked. All three
+    strict suites are evaluated on the tables as built, blocked or not."""
+    from martforge.plans.history import quality_gate
+
+    core = checkpointed(_core(spark, source_dir))
+    marts = checkpointed(build_marts(core, as_of))
+    report = (
+        suite_staging_orders(spark, source_dir)
+        .unionByName(suites.run_suite(suites.SUITE_CORE, core))
+        .unionByName(suites.run_suite(suites.SUITE_MARTS, marts))
+    )
+    return quality_gate(report)
