@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _fold(text: str | None) -> str | None:
@@ -22,12 +23,12 @@ def _fold(text: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
-def _fold_accents(texts: pd.Series) -> pd.Series:
+def _fold_series(texts: pd.Series) -> pd.Series:
     return texts.map(_fold, na_action="ignore")
 
 
 def fold_accents(c: Column | str) -> Column:
     """Trim, Unicode lower-case, decompose canonically and drop combining marks.
     Mis-decoded text is left as it is."""
-    return _fold_accents(F.col(c) if isinstance(c, str) else c)
+    udf = pandas_udf(_fold_series, StringType())
+    return udf(F.col(c) if isinstance(c, str) else c)

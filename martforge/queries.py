@@ -461,3 +461,145 @@ def quality_gate_verdict(spark: SparkSession, source_dir: str, as_of: dt.date =
         .unionByName(suites.run_suite(suites.SUITE_MARTS, marts))
     )
     return quality_gate(report)
+
+
+# ---- reports and audits ---------------------------------------------------------
+
+from martforge.operators import analytics, audits  # noqa: E402
+from martforge.operators.facts import sales_lines  # noqa: E402
+
+
+def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    marts = _marts(spark, source_dir)
+    return analytics.monthly_category_sales(marts["fct_sales"], marts["dim_product"])
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    core = _core(spark, source_dir)
+    fact = facts.fct_product(core["order_items"], core["orders"])
+    return analytics.seller_scorecard(fact, core["orders"], core["order_reviews"])
+
+
+def delivery_time_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.delivery_time_by_state(
+        core_orders(spark, source_dir), core_customers(spark, source_dir)
+    )
+
+
+def late_delivery_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    core = _core(spark, source_dir)
+    fact = facts.fct_product(core["order_items"], core["orders"])
+    return analytics.late_delivery_by_route(fact, core["orders"], core["customers"], core["sellers"])
+
+
+def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_mix_by_month(
+        core_order_payment(spark, source_dir), core_orders(spark, source_dir)
+    )
+
+
+def review_score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_score_by_category(
+        core_order_reviews(spark, source_dir),
+        core_order_items(spark, source_dir),
+        dim_product(spark, source_dir),
+    )
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_rfm_segments(fct_customers(spark, source_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_cohort_retention(
+        core_orders(spark, source_dir), core_customers(spark, source_dir)
+    )
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(
+        fct_product(spark, source_dir), dim_product(spark, source_dir)
+    )
+
+
+def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    core = _core(spark, source_dir)
+    lines = sales_lines(
+        core["orders"], core["order_items"], core["customers"], core["order_payment"], core["order_reviews"]
+    )
+    return analytics.freight_by_distance(
+        lines, core["customers"], core["sellers"], dimensions.dim_geolocation(core["geolocation"])
+    )
+
+
+def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.order_status_daily(core_orders(spark, source_dir))
+
+
+def category_translation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_translation_coverage(
+        read_extract(spark, source_dir, "raw_products"),
+        read_extract(spark, source_dir, "category_translation"),
+        read_extract(spark, source_dir, "raw_order_items"),
+    )
+
+
+def buyer_address_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.buyer_address_changes(read_extract(spark, source_dir, "raw_customers"))
+
+
+def shared_review_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_extract(spark, source_dir, "raw_order_reviews")
+    return analytics.shared_review_audit(raw, core_models.core_order_reviews(raw))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_reconciliation(
+        core_orders(spark, source_dir),
+        core_order_items(spark, source_dir),
+        core_order_payment(spark, source_dir),
+    )
+
+
+def geolocation_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    geo = core_geolocation(spark, source_dir)
+    return analytics.geolocation_outliers(geo, dimensions.dim_geolocation(geo))
+
+
+def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.city_spelling_variants(read_extract(spark, source_dir, "raw_geolocation"))
+
+
+def item_key_collision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.item_key_collision_audit(read_extract(spark, source_dir, "raw_order_items"))
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from martforge.sources.extracts import EXTRACTS, INVOICES
+
+    names = list(EXTRACTS) + [INVOICES]
+    return audits.column_null_profile({n: read_extract(spark, source_dir, n) for n in names})
+
+
+def _report_sql(body: str) -> str:
+    return f"{WAREHOUSE_CTES_SQL} {body}"
+
+
+MONTHLY_CATEGORY_SALES_SQL = _report_sql(analytics.MONTHLY_CATEGORY_SALES_SQL)
+SELLER_SCORECARD_SQL = _report_sql(analytics.SELLER_SCORECARD_SQL)
+DELIVERY_TIME_BY_STATE_SQL = _report_sql(analytics.DELIVERY_TIME_BY_STATE_SQL)
+LATE_DELIVERY_BY_ROUTE_SQL = _report_sql(analytics.LATE_DELIVERY_BY_ROUTE_SQL)
+PAYMENT_MIX_BY_MONTH_SQL = _report_sql(analytics.PAYMENT_MIX_BY_MONTH_SQL)
+REVIEW_SCORE_BY_CATEGORY_SQL = _report_sql(analytics.REVIEW_SCORE_BY_CATEGORY_SQL)
+CUSTOMER_RFM_SEGMENTS_SQL = _report_sql(analytics.CUSTOMER_RFM_SEGMENTS_SQL)
+MONTHLY_COHORT_RETENTION_SQL = _report_sql(analytics.MONTHLY_COHORT_RETENTION_SQL)
+TOP_PRODUCTS_PER_CATEGORY_SQL = _report_sql(analytics.TOP_PRODUCTS_PER_CATEGORY_SQL)
+FREIGHT_BY_DISTANCE_SQL = _report_sql(analytics.FREIGHT_BY_DISTANCE_SQL)
+ORDER_STATUS_DAILY_SQL = _report_sql(analytics.ORDER_STATUS_DAILY_SQL)
+CATEGORY_TRANSLATION_COVERAGE_SQL = _report_sql(analytics.CATEGORY_TRANSLATION_COVERAGE_SQL)
+BUYER_ADDRESS_CHANGES_SQL = analytics.BUYER_ADDRESS_CHANGES_SQL
+SHARED_REVIEW_AUDIT_SQL = _report_sql(analytics.SHARED_REVIEW_AUDIT_SQL)
+PAYMENT_RECONCILIATION_SQL = _report_sql(analytics.PAYMENT_RECONCILIATION_SQL)
+GEOLOCATION_OUTLIERS_SQL = _report_sql(analytics.GEOLOCATION_OUTLIERS_SQL)
+CITY_SPELLING_VARIANTS_SQL = _report_sql(analytics.CITY_SPELLING_VARIANTS_SQL)
+ITEM_KEY_COLLISION_AUDIT_SQL = audits.ITEM_KEY_COLLISION_AUDIT_SQL
