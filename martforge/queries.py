@@ -603,3 +603,31 @@ PAYMENT_RECONCILIATION_SQL = _report_sql(analytics.PAYMENT_RECONCILIATION_SQL)
 GEOLOCATION_OUTLIERS_SQL = _report_sql(analytics.GEOLOCATION_OUTLIERS_SQL)
 CITY_SPELLING_VARIANTS_SQL = _report_sql(analytics.CITY_SPELLING_VARIANTS_SQL)
 ITEM_KEY_COLLISION_AUDIT_SQL = audits.ITEM_KEY_COLLISION_AUDIT_SQL
+
+
+# ---- approximate summaries and baskets -----------------------------------------------
+
+from martforge.operators import approx, baskets  # noqa: E402
+
+
+def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_daily_buyers(
+        read_extract(spark, source_dir, "raw_orders"), read_extract(spark, source_dir, "raw_customers")
+    )
+
+
+def approx_shipping_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    core = _core(spark, source_dir)
+    fact = facts.fct_product(core["order_items"], core["orders"])
+    return approx.approx_shipping_quantiles(fact, core["orders"], core["customers"])
+
+
+def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.top_sellers(read_extract(spark, source_dir, "raw_order_items"))
+
+
+def product_copurchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_copurchase_pairs(read_extract(spark, source_dir, "raw_order_items"))
+
+
+PRODUCT_COPURCHASE_PAIRS_SQL = baskets.PRODUCT_COPURCHASE_PAIRS_SQL
