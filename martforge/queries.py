@@ -631,3 +631,78 @@ def product_copurchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 PRODUCT_COPURCHASE_PAIRS_SQL = baskets.PRODUCT_COPURCHASE_PAIRS_SQL
+
+
+# ---- streaming jobs ---------------------------------------------------------------------
+# Each registered run streams one extract file from a fresh sink and checkpoint.
+
+from martforge.sources.extracts import extract_path  # noqa: E402
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = f"{_fresh_root(spark)}/{name}"
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from martforge.streaming import jobs
+
+    sink, checkpoint = _stream_dirs(spark, "orders_ingest")
+    jobs.stream_orders_ingest(
+        spark, extract_path(source_dir, "raw_orders"), sink, f"{sink}_quarantine", checkpoint
+    )
+    return spark.read.parquet(sink).drop("_batch_id")
+
+
+def stream_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    from martforge.streaming import jobs
+    from martforge.streaming.sinks import read_keyed
+
+    sink, checkpoint = _stream_dirs(spark, "review_dedup")
+    jobs.stream_review_dedup(spark, extract_path(source_dir, "raw_order_reviews"), sink, checkpoint)
+    return read_keyed(spark, sink, jobs.REVIEW_COLUMNS)
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    from martforge.streaming import jobs
+    from martforge.streaming.sinks import read_keyed
+
+    sink, checkpoint = _stream_dirs(spark, "daily_sales")
+    jobs.stream_daily_sales(
+        spark,
+        extract_path(source_dir, "raw_order_items"),
+        core_orders(spark, source_dir),
+        core_customers(spark, source_dir),
+        sink,
+        checkpoint,
+    )
+    return read_keyed(spark, sink, jobs.DAILY_SALES_COLUMNS)
+
+
+def stream_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from martforge.streaming import jobs
+    from martforge.streaming.sinks import read_keyed
+
+    sink, checkpoint = _stream_dirs(spark, "payment_totals")
+    jobs.stream_payment_totals(spark, extract_path(source_dir, "raw_order_payments"), sink, checkpoint)
+    return read_keyed(spark, sink, jobs.PAYMENT_TOTAL_COLUMNS)
+
+
+def stream_hourly_orders_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    from martforge.streaming import jobs
+
+    sink, checkpoint = _stream_dirs(spark, "hourly_orders")
+    jobs.stream_hourly_orders(spark, extract_path(source_dir, "raw_orders"), sink, checkpoint)
+    return spark.read.schema("hour_start timestamp, orders bigint").parquet(sink)
+
+
+STREAM_ORDERS_INGEST_SQL = CORE_ORDERS_SQL
+STREAM_REVIEW_DEDUP_SQL = CORE_ORDER_REVIEWS_SQL
+STREAM_DAILY_SALES_SQL = _report_sql(
+    """SELECT order_date_key, COUNT(*) AS units, CAST(SUM(price) AS DECIMAL(20,2)) AS revenue
+    FROM fct_sales GROUP BY order_date_key"""
+)
+STREAM_PAYMENT_TOTALS_SQL = _report_sql(
+    """SELECT order_id, COUNT(*) AS payments, CAST(SUM(payment_value) AS DECIMAL(20,2)) AS total
+    FROM core_order_payment GROUP BY order_id"""
+)
