@@ -706,3 +706,39 @@ STREAM_PAYMENT_TOTALS_SQL = _report_sql(
     """SELECT order_id, COUNT(*) AS payments, CAST(SUM(payment_value) AS DECIMAL(20,2)) AS total
     FROM core_order_payment GROUP BY order_id"""
 )
+
+
+# ---- learned models and clustering -----------------------------------------------------
+
+from martforge.operators import learning  # noqa: E402
+
+
+def _order_features(core: dict[str, DataFrame]) -> DataFrame:
+    return learning.order_features(
+        core["orders"], core["order_items"], core["product"], core["customers"], core["sellers"]
+    )
+
+
+def review_low_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    core = _core(spark, source_dir)
+    return learning.review_low_score_model(_order_features(core), core["order_reviews"])
+
+
+def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    core = _core(spark, source_dir)
+    shipped = facts.fct_product(core["order_items"], core["orders"]).select("order_id").distinct()
+    return learning.delivery_days_model(_order_features(core), shipped)
+
+
+def review_text_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.review_text_score_model(core_order_reviews(spark, source_dir))
+
+
+def buyer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    core = _core(spark, source_dir)
+    rfm = learning.buyer_rfm(core["orders"], core["customers"], core["order_payment"], AS_OF)
+    return learning.buyer_segments_kmeans(rfm, k)
+
+
+def geolocation_zone_clusters(spark: SparkSession, source_dir: str, zones: int = 20) -> DataFrame:
+    return learning.geolocation_zone_clusters(core_geolocation(spark, source_dir), zones)
