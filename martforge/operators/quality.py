@@ -112,9 +112,17 @@ def columns_match(names: Sequence[str]) -> Check:
     return Check("columns_match", tuple(names))
 
 
-def _report_row(check: Check, row_count: Column, failing_rows: Column, failing_values: Column) -> Column:
+def _report_row(
+    check: Check,
+    row_count: Column,
+    failing_rows: Column,
+    failing_values: Column,
+    table_name: str | None = None,
+) -> Column:
     measured = failing_values if check.kind == "columns_match" else failing_rows
+    named = [F.lit(table_name).alias("table_name")] if table_name is not None else []
     return F.struct(
+        *named,
         F.lit(check.kind).alias("check_name"),
         F.lit(check.column_name).alias("column_name"),
         row_count.cast("bigint").alias("row_count"),
@@ -171,9 +179,12 @@ KEYED_KINDS = ("unique", "unique_combination", "relationship")
 
 
 def _key_text(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A check's key as an array of texts, so keys of different checks and types
-    share one grouping column. Nulls stay null elements (and group together);
-    adding 0.0 folds -0.0 into 0.0 for floating-point columns."""
+    """A check's key as one text, so keys of different checks and types share
+    one grouping column. One column: its text. Several columns: a JSON array of
+    their texts (unambiguous, nulls kept as null elements, so null compares
+    equal to null). The key is null exactly when the check ignores the row
+    (a null value, or null in every column of a tuple). Adding 0.0 folds -0.0
+    into 0.0 for floating-point columns."""
     types = dict(df.dtypes)
     parts = []
     for c in columns:
@@ -181,45 +192,53 @@ def _key_text(df: DataFrame, columns: Sequence[str]) -> Column:
         if types.get(c) in ("double", "float"):
             col = col + F.lit(0.0)
         parts.append(col.cast("string"))
-    return F.array(*parts)
+    if len(parts) == 1:
+        return parts[0]
+    all_null = reduce(lambda a, b: a & b, [p.isNull() for p in parts])
+    return F.when(~all_null, F.to_json(F.array(*parts)))
 
 
 def _keyed_checks(
-    table_name: str,
-    df: DataFrame,
-    checks: Sequence[Check],
+    sets: Sequence[tuple[str, DataFrame, Sequence[Check]]],
     parents: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """Uniqueness and relationship checks of one table in one pass.
+    """Uniqueness and relationship checks of several tables in one pass.
 
-    Every row is expanded into one (check, key) pair per keyed check and counted
-    with a partial aggregation, so a repeated value costs one partial count per
-    task. Relationship checks then meet the distinct parent keys of all their
-    parents in a single join on (check, key).
+    Every row of every table is expanded into one (check, key) pair per keyed
+    check and counted with a partial aggregation, so a repeated value costs one
+    partial count per task and all tables share one shuffle. Relationship
+    checks then meet the distinct parent keys of all their parents in a single
+    join on (check, key).
     """
-    tagged = F.array(
-        *[
-            F.struct(F.lit(i).alias("_check"), _key_text(df, c.columns).alias("_key"))
-            for i, c in enumerate(checks)
-        ]
-    )
+    numbered: list[tuple[int, str, Check]] = []
+    tagged_tables = []
+    for table_name, df, checks in sets:
+        first = len(numbered)
+        numbered += [(first + i, table_name, c) for i, c in enumerate(checks)]
+        tagged = F.array(
+            *[
+                F.struct(F.lit(first + i).alias("_check"), _key_text(df, c.columns).alias("_key"))
+                for i, c in enumerate(checks)
+            ]
+        )
+        tagged_tables.append(df.select(F.inline(tagged)))
     counted = (
-        df.select(F.inline(tagged))
+        reduce(DataFrame.unionByName, tagged_tables)
         .groupBy("_check", "_key")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    related = [i for i, c in enumerate(checks) if c.kind == "relationship"]
+    related = [(i, c) for i, _, c in numbered if c.kind == "relationship"]
     if related:
         parent_keys = reduce(
             DataFrame.unionByName,
             [
-                parents[checks[i].parent]
+                parents[c.parent]
                 .select(
                     F.lit(i).alias("_check"),
-                    F.array(F.col(checks[i].parent_field).cast("string")).alias("_key"),
+                    F.col(c.parent_field).cast("string").alias("_key"),
                 )
-                .filter(F.col("_key")[0].isNotNull())
-                for i in related
+                .filter(F.col("_key").isNotNull())
+                for i, c in related
             ],
         ).distinct()
         counted = counted.join(
@@ -228,17 +247,15 @@ def _keyed_checks(
     else:
         counted = counted.withColumn("_found", F.lit(None).cast("boolean"))
 
-    def failing(i: int, check: Check) -> Column:
-        if check.kind == "unique":
-            return F.col("_key")[0].isNotNull() & (F.col("_n") > 1)
-        if check.kind == "unique_combination":
-            return F.exists("_key", lambda k: k.isNotNull()) & (F.col("_n") > 1)
-        return F.col("_key")[0].isNotNull() & F.col("_found").isNull()
+    def failing(check: Check) -> Column:
+        if check.kind == "relationship":
+            return F.col("_key").isNotNull() & F.col("_found").isNull()
+        return F.col("_key").isNotNull() & (F.col("_n") > 1)
 
     aggs = []
-    for i, check in enumerate(checks):
+    for i, _, check in numbered:
         mine = F.col("_check") == i
-        fail = mine & failing(i, check)
+        fail = mine & failing(check)
         aggs += [
             F.coalesce(F.sum(F.when(mine, F.col("_n"))), F.lit(0)).alias(f"_r{i}"),
             F.coalesce(F.sum(F.when(fail, F.col("_n"))), F.lit(0)).alias(f"_f{i}"),
@@ -250,14 +267,35 @@ def _keyed_checks(
             F.col(f"_r{i}"),
             F.col(f"_f{i}"),
             F.lit(None) if check.kind == "relationship" else F.col(f"_v{i}"),
+            table_name,
         )
-        for i, check in enumerate(checks)
+        for i, table_name, check in numbered
     ]
-    return (
-        counted.agg(*aggs)
-        .select(F.inline(F.array(*rows)))
-        .select(F.lit(table_name).alias("table_name"), "*")
-    )
+    return counted.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def run_check_sets(
+    sets: Sequence[tuple[str, DataFrame, Sequence[Check]]],
+    parents: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Evaluate checks on several tables at once: one fused aggregate per
+    table for its row checks, one shared shuffle for all key checks."""
+    parents = parents or {}
+    parts = []
+    keyed_sets = []
+    for table_name, df, checks in sets:
+        fused = [c for c in checks if c.kind in ROW_KINDS or c.kind == "columns_match"]
+        keyed = [c for c in checks if c.kind in KEYED_KINDS]
+        unknown = [c.kind for c in checks if c not in fused and c not in keyed]
+        if unknown:
+            raise ValueError(f"unknown check kinds: {unknown}")
+        if fused:
+            parts.append(_row_checks(table_name, df, fused))
+        if keyed:
+            keyed_sets.append((table_name, df, keyed))
+    if keyed_sets:
+        parts.append(_keyed_checks(keyed_sets, parents))
+    return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
 
 
 def run_checks(
@@ -267,15 +305,4 @@ def run_checks(
     parents: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Evaluate ``checks`` on ``df`` and return the report (one row per check)."""
-    parents = parents or {}
-    parts = []
-    fused = [c for c in checks if c.kind in ROW_KINDS or c.kind == "columns_match"]
-    if fused:
-        parts.append(_row_checks(table_name, df, fused))
-    keyed = [c for c in checks if c.kind in KEYED_KINDS]
-    if keyed:
-        parts.append(_keyed_checks(table_name, df, keyed, parents))
-    unknown = [c.kind for c in checks if c not in fused and c not in keyed]
-    if unknown:
-        raise ValueError(f"unknown check kinds: {unknown}")
-    return reduce(DataFrame.unionByName, parts).select(*REPORT_COLUMNS)
+    return run_check_sets([(table_name, df, checks)], parents)

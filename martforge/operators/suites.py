@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from martforge.operators.quality import (
     key,
     not_null,
     relationship,
-    run_checks,
+    run_check_sets,
     unique,
     unique_combination,
 )
@@ -290,12 +289,9 @@ SOFT_SUITES = (SUITE_MART_SALES, SUITE_MART_CUSTOMERS, SUITE_MART_PRODUCT)
 def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate every check of ``suite`` on ``tables`` (keyed by table name;
     relationship parents are looked up in the same mapping)."""
-    reports = [
-        run_checks(table_name, tables[table_name], checks, tables)
-        for table_name, checks in suite.tables
-    ]
+    sets = [(table_name, tables[table_name], checks) for table_name, checks in suite.tables]
     return (
-        reduce(DataFrame.unionByName, reports)
+        run_check_sets(sets, tables)
         .withColumn("suite", F.lit(suite.name))
         .withColumn("severity", F.lit(suite.severity))
         .select(*SUITE_ORDER)

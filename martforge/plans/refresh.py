@@ -20,6 +20,7 @@ executors and in storage.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -65,6 +66,7 @@ class StageResult:
     status: str  # passed, failed or skipped
     row_count: int = 0
     error: str | None = None
+    seconds: float = 0.0
 
 
 @dataclass
@@ -118,15 +120,13 @@ class RefreshRun:
 
     def _core(self) -> StageResult:
         core = build_core(self.warehouse.tables("staging"))
-        stored = [self.warehouse.write("core", n, df, self.run_id) for n, df in core.items()]
+        stored = self.warehouse.write_all("core", core, self.run_id).values()
         self.warehouse.publish(stored, self.run_id)
         return StageResult("core", "passed", sum(t.row_count for t in stored))
 
     def _marts(self) -> StageResult:
         marts = build_marts(self.warehouse.tables("core"), self.as_of)
-        self.pending_marts = {
-            n: self.warehouse.write("marts", n, df, self.run_id) for n, df in marts.items()
-        }
+        self.pending_marts = self.warehouse.write_all("marts", marts, self.run_id)
         return StageResult("marts", "passed", sum(t.row_count for t in self.pending_marts.values()))
 
     def _publish(self) -> StageResult:
@@ -173,10 +173,12 @@ class RefreshRun:
             if blocked:
                 self.results.append(StageResult(stage, "skipped"))
                 continue
+            started = time.perf_counter()
             try:
                 result = steps[stage]()
             except Exception as err:
                 result = StageResult(stage, "failed", 0, f"{type(err).__name__}: {err}")
+            result.seconds = round(time.perf_counter() - started, 3)
             self.results.append(result)
             if result.status == "failed" and stage != "soft_checks":
                 blocked = True

@@ -15,7 +15,9 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 CATALOG_SCHEMA = (
@@ -43,11 +45,24 @@ class Warehouse:
         return f"{self.root}/_catalog"
 
     def write(self, layer: str, name: str, df: DataFrame, run_id: str) -> StoredTable:
-        """Write ``df`` whole to a fresh folder; not visible until published."""
+        """Write ``df`` whole to a fresh folder; not visible until published.
+
+        The row count is observed while writing, so no second pass is needed.
+        """
         path = f"{self.root}/{layer}/{name}/{run_id}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return StoredTable(layer, name, path, rows)
+        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return StoredTable(layer, name, path, int(observed.get["rows"]))
+
+    def write_all(
+        self, layer: str, tables: Mapping[str, DataFrame], run_id: str, parallelism: int = 4
+    ) -> dict[str, StoredTable]:
+        """Write several independent tables, submitting up to ``parallelism``
+        Spark jobs at once so small tables do not leave the cluster idle.
+        Raises the first failure after all submitted writes finish."""
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            futures = {name: pool.submit(self.write, layer, name, df, run_id) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
 
     def publish(self, tables: Iterable[StoredTable], run_id: str) -> None:
         """Point readers at ``tables`` (one catalog append for all of them)."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,25 +28,32 @@ def ingest_extracts(
     run_id: str,
     names: Sequence[str] = EXTRACTS,
     reader: Callable[[SparkSession, str, str], DataFrame] = read_extract,
+    parallelism: int = 4,
 ) -> list[IngestResult]:
     """Load every extract in ``names`` into the staging layer.
 
-    Each extract is written whole to a fresh folder and then published on its
-    own, replacing the previous staging table; a missing or unreadable extract
-    is reported as 'missing' and its previous staging table stays readable.
-    The others still load.
+    Each extract is written whole to a fresh folder (several at once), then all
+    loaded ones are published together, replacing their previous staging
+    tables. A missing or unreadable extract is reported as 'missing', its
+    previous staging table stays readable, and the others still load.
     """
-    results = []
-    for name in names:
+
+    def load(name: str):
         try:
             df = reader(warehouse.spark, source_dir, name)
-            stored = warehouse.write("staging", name, df, run_id)
+            return warehouse.write("staging", name, df, run_id)
         except (AnalysisException, OSError, RuntimeError, ValueError):
-            results.append(IngestResult(name, "missing", None))
-            continue
-        warehouse.publish([stored], run_id)
-        results.append(IngestResult(name, "loaded", stored.row_count))
-    return results
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+        stored = dict(zip(names, pool.map(load, names)))
+    warehouse.publish([t for t in stored.values() if t is not None], run_id)
+    return [
+        IngestResult(name, "missing", None)
+        if stored[name] is None
+        else IngestResult(name, "loaded", stored[name].row_count)
+        for name in names
+    ]
 
 
 def ingest_report(spark: SparkSession, results: Sequence[IngestResult]) -> DataFrame:
