@@ -662,3 +662,53 @@ SELECT CAST(zips.z AS INTEGER) AS geolocation_zip_code_prefix,
        CAST(COALESCE(agg.normalized, 0) AS BIGINT) AS normalized, top.canonical
 FROM zips LEFT JOIN agg ON zips.z = agg.z LEFT JOIN top ON zips.z = top.z
 """
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """How fast reviews are answered, per score and creation month: reviews,
+    answered reviews, and mean and maximum whole days from creation to answer
+    over the answered ones (deduplicated reviews)."""
+    days = F.datediff(F.to_date("review_answer_timestamp"), F.to_date("review_creation_date"))
+    return reviews.groupBy(
+        year_month("review_creation_date").alias("month"), "review_score"
+    ).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("review_answer_timestamp").alias("answered"),
+        F.avg(days).alias("avg_days_to_answer"),
+        F.max(days).alias("max_days_to_answer"),
+    )
+
+
+def seller_cancellation_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: orders with at least one of its lines, how many of those were
+    canceled or unavailable, and the share. Lines are reduced to distinct
+    (seller, order) pairs before the join, so a seller's many lines of one
+    order count once."""
+    pairs = items.select("seller_id", "order_id").distinct()
+    lost = F.col("order_status").isin("canceled", "unavailable")
+    return (
+        pairs.join(orders.select("order_id", "order_status"), "order_id")
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(lost).alias("lost_orders"))
+        .withColumn("lost_share", F.col("lost_orders") / F.col("orders"))
+    )
+
+
+REVIEW_RESPONSE_TIME_SQL = """
+SELECT CAST(year(review_creation_date) * 100 + month(review_creation_date) AS INTEGER) AS month,
+       review_score, COUNT(*) AS reviews, COUNT(review_answer_timestamp) AS answered,
+       AVG(CAST(review_answer_timestamp AS DATE) - CAST(review_creation_date AS DATE)) AS avg_days_to_answer,
+       CAST(MAX(CAST(review_answer_timestamp AS DATE) - CAST(review_creation_date AS DATE)) AS INTEGER)
+           AS max_days_to_answer
+FROM core_order_reviews GROUP BY 1, 2
+"""
+
+SELLER_CANCELLATION_RATE_SQL = """
+, pairs AS (SELECT DISTINCT seller_id, order_id FROM core_order_items)
+SELECT p.seller_id, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS lost_orders,
+       CAST(COUNT(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS DOUBLE) / COUNT(*)
+           AS lost_share
+FROM pairs p JOIN core_orders o ON p.order_id = o.order_id
+GROUP BY p.seller_id
+"""

@@ -742,3 +742,17 @@ def buyer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> D
 
 def geolocation_zone_clusters(spark: SparkSession, source_dir: str, zones: int = 20) -> DataFrame:
     return learning.geolocation_zone_clusters(core_geolocation(spark, source_dir), zones)
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.review_response_time(core_order_reviews(spark, source_dir))
+
+
+def seller_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.seller_cancellation_rate(
+        core_order_items(spark, source_dir), core_orders(spark, source_dir)
+    )
+
+
+REVIEW_RESPONSE_TIME_SQL = f"{WAREHOUSE_CTES_SQL} {analytics.REVIEW_RESPONSE_TIME_SQL}"
+SELLER_CANCELLATION_RATE_SQL = f"{WAREHOUSE_CTES_SQL} {analytics.SELLER_CANCELLATION_RATE_SQL}"

@@ -4,6 +4,7 @@ size check that guards every explicit broadcast."""
 from __future__ import annotations
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,13 +46,16 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def checkpointed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def checkpointed(tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
     """Materialise each table in the session's checkpoint folder and cut its
-    lineage, so that several checks or readers do not recompute it.
+    lineage, so that several checks or readers do not recompute it. Up to
+    ``parallelism`` tables are written at once.
 
     Reliable checkpoints survive the loss of executors (unlike local ones).
     """
     if not tables:
         return {}
     work_root(next(iter(tables.values())).sparkSession)
-    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = {name: pool.submit(df.checkpoint, True) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}

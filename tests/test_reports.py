@@ -25,6 +25,8 @@ REPORTS = [
     "geolocation_outliers",
     "city_spelling_variants",
     "item_key_collision_audit",
+    "review_response_time",
+    "seller_cancellation_rate",
 ]
 
 
