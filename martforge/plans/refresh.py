@@ -148,7 +148,7 @@ class RefreshRun:
         failures = sum(self.record(run_suite(s, facts), s.name) for s in SOFT_SUITES)
         return StageResult("soft_checks", "passed" if failures == 0 else "failed", failures)
 
-    # ---- driver ---------------------------------------------------------------
+    # ---- running the stages ---------------------------------------------------
 
     def run(self) -> list[StageResult]:
         steps = {

@@ -11,8 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.operators import analytics, approx, audits, baskets, learning
 from martforge.operators import core as core_models
 from martforge.operators import dimensions, facts, rollups
+from martforge.operators.facts import sales_lines
 from martforge.operators.core import CORE_RELATIONS_SQL
 from martforge.operators.dimensions import DIMENSIONS_SQL
 from martforge.operators.facts import FACTS_SQL
@@ -20,7 +22,7 @@ from martforge.operators.rollups import ORDER_AGGREGATES_SQL, ORDER_ROLLUP_SQL
 from martforge.operators import quality, suites
 from martforge.operators.star import FACTS, build_marts
 from martforge.session import checkpointed
-from martforge.sources.extracts import read_extract, read_extracts
+from martforge.sources.extracts import extract_path, read_extract, read_extracts
 
 # Report date of the registered customer-value jobs; recency counts to it.
 AS_OF = dt.date(2023, 10, 1)
@@ -281,10 +283,16 @@ def suite_invoice_conformance(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def soft_mart_validation(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The three soft suites on the facts as built (17 checks)."""
+    """The three soft suites on the facts as built (17 checks), appended to a
+    validation history; returns the run's rows as stored. Nothing is blocked."""
+    from martforge.plans.history import append_history, read_history
+
     facts_ = _facts(spark, source_dir, as_of)
-    reports = [suites.run_suite(s, facts_) for s in suites.SOFT_SUITES]
-    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+    history = f"{_fresh_root(spark)}/validation_history"
+    run_id = f"soft-{as_of.isoformat()}"
+    for suite in suites.SOFT_SUITES:
+        append_history(suites.run_suite(suite, facts_), history, run_id)
+    return read_history(spark, history, run_id).drop("run_id")
 
 
 # Reference SQL (DuckDB) for the single-check jobs over the raw extracts.
@@ -465,8 +473,6 @@ def quality_gate_verdict(spark: SparkSession, source_dir: str, as_of: dt.date =
 
 # ---- reports and audits ---------------------------------------------------------
 
-from martforge.operators import analytics, audits  # noqa: E402
-from martforge.operators.facts import sales_lines  # noqa: E402
 
 
 def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -607,7 +613,6 @@ ITEM_KEY_COLLISION_AUDIT_SQL = audits.ITEM_KEY_COLLISION_AUDIT_SQL
 
 # ---- approximate summaries and baskets -----------------------------------------------
 
-from martforge.operators import approx, baskets  # noqa: E402
 
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -636,7 +641,6 @@ PRODUCT_COPURCHASE_PAIRS_SQL = baskets.PRODUCT_COPURCHASE_PAIRS_SQL
 # ---- streaming jobs ---------------------------------------------------------------------
 # Each registered run streams one extract file from a fresh sink and checkpoint.
 
-from martforge.sources.extracts import extract_path  # noqa: E402
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -710,7 +714,6 @@ STREAM_PAYMENT_TOTALS_SQL = _report_sql(
 
 # ---- learned models and clustering -----------------------------------------------------
 
-from martforge.operators import learning  # noqa: E402
 
 
 def _order_features(core: dict[str, DataFrame]) -> DataFrame:

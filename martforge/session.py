@@ -59,3 +59,34 @@ def checkpointed(tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
         futures = {name: pool.submit(df.checkpoint, True) for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+# Session settings the jobs are designed for. Shuffle partitions are a starting
+# point that adaptive execution coalesces or splits at run time.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder.
+
+    ANSI mode makes bad casts fail the job (the core layer relies on it); skew
+    join splitting and partition coalescing let one plan serve both small and
+    very large inputs; the RocksDB state store keeps large streaming state
+    (one entry per order or review id) off the JVM heap.
+    """
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
