@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import (
@@ -20,6 +20,7 @@ from martforge.functions import (
     to_money,
     to_whole,
 )
+from martforge.operators.relational import latest_per_key
 from martforge.session import small_side
 
 # Names under which the core relations are stored, with the extract each reads.
@@ -125,14 +126,10 @@ def core_order_reviews(raw_order_reviews: DataFrame) -> DataFrame:
     """One row per non-null review id, keeping the row ``review_winner_order``
     puts first. A review filed for several orders survives for one order only.
 
-    Rank-1 filtering lets Spark insert a partial per-key limit before the
-    shuffle, so a review id repeated many times ships one row per map task.
     """
     typed = typed_reviews(raw_order_reviews).filter(F.col("review_id").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("review_id").orderBy(*review_winner_order()))
     return (
-        typed.withColumn("_rank", rank)
-        .filter(F.col("_rank") == 1)
+        latest_per_key(typed, ["review_id"], review_winner_order())
         .select(
             hash_key("review_id").alias("review_pk"),
             "review_id",

@@ -97,3 +97,12 @@ class Warehouse:
     def tables(self, layer: str) -> dict[str, DataFrame]:
         """DataFrames of the published tables of ``layer``."""
         return self.read(self.current(layer))
+
+    def register_views(self, layer: str) -> list[str]:
+        """Expose the published tables of ``layer`` to SQL as temporary views
+        named after the tables (e.g. ``SELECT * FROM fct_sales``)."""
+        names = []
+        for name, df in self.tables(layer).items():
+            df.createOrReplaceTempView(name)
+            names.append(name)
+        return sorted(names)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Explicit broadcasts are limited to lookup tables with at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
+# Explicit broadcasts are limited to lookup tables with at most this many rows
+# (zip-prefix centroids are bounded by the 5-digit zip domain, below this).
+BROADCAST_MAX_ROWS = 100_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,10 +40,11 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Return ``df`` marked for broadcast only when it has at most ``max_rows``
     rows; otherwise return it unchanged so the join shuffles normally.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table has grown beyond the bound.
+    The check takes at most ``max_rows + 1`` one-column rows, scanning
+    partitions incrementally (a few first, more only if needed), so it stays
+    cheap even when the table has grown far beyond the bound.
     """
-    n = df.limit(max_rows + 1).count()
+    n = len(df.select(F.lit(1).alias("_one")).take(max_rows + 1))
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -130,3 +130,12 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, sf_tiny, stop_after
     history = read_history(spark, again.history_path, again.run_id)
     assert history.count() == 108
     assert history.select("suite", "table_name", "check_name", "column_name").distinct().count() == 108
+
+
+def test_published_marts_are_queryable_as_views(spark, sf_tiny):
+    root = tempfile.mkdtemp(prefix="wh-")
+    run = _run(spark, sf_tiny, root, stop_after="publish")
+    names = Warehouse(spark, root).register_views("marts")
+    assert "fct_sales" in names and len(names) == 8
+    expected = {r.table_name: r.row_count for r in run.manifest().collect()}
+    assert spark.sql("SELECT COUNT(*) AS n FROM fct_sales").first().n == expected["fct_sales"]
