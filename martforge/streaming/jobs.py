@@ -1,5 +1,7 @@
 """The streaming jobs. Each takes the source path, a sink path and a checkpoint
-path, runs until the source is drained (``availableNow``) and returns.
+path. By default a job drains what is available (``availableNow``) and returns;
+with ``every`` it keeps running on a processing-time trigger and returns the
+running query.
 
 Run again with the same checkpoint, a job continues where it stopped: the
 source offsets and aggregation state are in the checkpoint, and the sinks are
@@ -60,9 +62,15 @@ TIME_COLUMNS = (
 TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def _drain(stream_writer) -> None:
+def _drain(stream_writer, every: str | None = None):
+    """Start the query. By default it drains what is available and stops
+    (a scheduled catch-up run); with ``every`` (e.g. '1 minute') it keeps
+    running on that processing-time trigger and the query handle is returned."""
+    if every:
+        return stream_writer.trigger(processingTime=every).start()
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 # ---- orders ingest with quarantine -------------------------------------------------
@@ -106,7 +114,8 @@ def stream_orders_ingest(
     quarantine_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Validate order rows as they arrive; bad rows go to the quarantine with
     their raw text and a reason, good rows are typed and appended to the sink."""
     raw = read_stream(spark, source, ORDERS_SCHEMA, max_files_per_trigger)
@@ -120,7 +129,10 @@ def stream_orders_ingest(
         append_batch(bad, quarantine_path, batch_id)
         batch.unpersist()
 
-    _drain(checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path))
+    return _drain(
+        checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path),
+        every,
+    )
 
 
 # ---- review deduplication ------------------------------------------------------------
@@ -153,7 +165,8 @@ def stream_review_dedup(
     sink_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Keep the winning row per review id while review rows arrive in any order.
 
     The winner per id is a streaming ``min`` over ``review_rank_key`` (state in
@@ -171,10 +184,11 @@ def stream_review_dedup(
         F.col("w.review_creation_date").alias("review_creation_date"),
         F.col("w.review_answer_timestamp").alias("review_answer_timestamp"),
     )
-    _drain(
+    return _drain(
         winners.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["review_id"]))
-        .option("checkpointLocation", checkpoint_path)
+        .option("checkpointLocation", checkpoint_path),
+        every,
     )
 
 
@@ -189,7 +203,8 @@ def stream_daily_sales(
     sink_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Running delivered units and revenue per purchase date. Order lines
     stream in; orders and customers are read whole and joined to each batch.
     No watermark: a line arriving months late still updates its date."""
@@ -204,10 +219,11 @@ def stream_daily_sales(
         .groupBy("order_date_key")
         .agg(F.count(F.lit(1)).alias("units"), F.sum("price").cast("decimal(20,2)").alias("revenue"))
     )
-    _drain(
+    return _drain(
         totals.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["order_date_key"], buckets=8))
-        .option("checkpointLocation", checkpoint_path)
+        .option("checkpointLocation", checkpoint_path),
+        every,
     )
 
 
@@ -217,17 +233,19 @@ def stream_payment_totals(
     sink_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Running payment count and total per order, upserted by order id."""
     payments = read_stream(spark, source, PAYMENTS_SCHEMA, max_files_per_trigger)
     totals = payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum(to_money("payment_value")).cast("decimal(20,2)").alias("total"),
     )
-    _drain(
+    return _drain(
         totals.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["order_id"]))
-        .option("checkpointLocation", checkpoint_path)
+        .option("checkpointLocation", checkpoint_path),
+        every,
     )
 
 
@@ -238,7 +256,8 @@ def stream_hourly_orders(
     checkpoint_path: str,
     lateness: str = "2 hours",
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+):
     """Orders per purchase hour, dropping rows that arrive more than
     ``lateness`` behind the latest purchase time seen. An hour is written once
     the watermark passes its end (append mode, exactly-once file sink)."""
@@ -250,9 +269,10 @@ def stream_hourly_orders(
         .agg(F.count(F.lit(1)).alias("orders"))
         .select(F.col("window.start").alias("hour_start"), "orders")
     )
-    _drain(
+    return _drain(
         hourly.writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink_path)
-        .option("checkpointLocation", checkpoint_path)
+        .option("checkpointLocation", checkpoint_path),
+        every,
     )
