@@ -20,6 +20,7 @@ from martforge.functions import (
     to_money,
     to_whole,
 )
+from martforge.operators.lazy import LazyTables
 from martforge.operators.relational import latest_per_key
 from martforge.session import small_side
 
@@ -198,21 +199,26 @@ def core_geolocation(raw_geolocation: DataFrame) -> DataFrame:
     )
 
 
-def build_core(staging: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All nine core relations from the staged extracts, keyed by stored name."""
-    return {
-        "customers": core_customers(staging["raw_customers"]),
-        "orders": core_orders(staging["raw_orders"]),
-        "order_items": core_order_items(staging["raw_order_items"]),
-        "order_payment": core_order_payment(staging["raw_order_payments"]),
-        "order_reviews": core_order_reviews(staging["raw_order_reviews"]),
-        "product": core_product(staging["raw_products"], staging["category_translation"]),
-        "product_category_translation": core_product_category_translation(
-            staging["category_translation"]
-        ),
-        "sellers": core_sellers(staging["raw_sellers"]),
-        "geolocation": core_geolocation(staging["raw_geolocation"]),
-    }
+def build_core(staging: Mapping[str, DataFrame]) -> LazyTables:
+    """All nine core relations from the staged extracts, keyed by stored name
+    (each planned when first looked up)."""
+    return LazyTables(
+        {
+            "customers": lambda: core_customers(staging["raw_customers"]),
+            "orders": lambda: core_orders(staging["raw_orders"]),
+            "order_items": lambda: core_order_items(staging["raw_order_items"]),
+            "order_payment": lambda: core_order_payment(staging["raw_order_payments"]),
+            "order_reviews": lambda: core_order_reviews(staging["raw_order_reviews"]),
+            "product": lambda: core_product(
+                staging["raw_products"], staging["category_translation"]
+            ),
+            "product_category_translation": lambda: core_product_category_translation(
+                staging["category_translation"]
+            ),
+            "sellers": lambda: core_sellers(staging["raw_sellers"]),
+            "geolocation": lambda: core_geolocation(staging["raw_geolocation"]),
+        }
+    )
 
 
 # Reference SQL (DuckDB dialect) for the nine core relations, written as common

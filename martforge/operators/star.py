@@ -15,36 +15,42 @@ from martforge.operators.dimensions import (
     dim_seller,
 )
 from martforge.operators.facts import fct_customers, fct_product, fct_sales
+from martforge.operators.lazy import LazyTables
 
 DIMENSIONS = ("dim_customer", "dim_date", "dim_geolocation", "dim_product", "dim_seller")
 FACTS = ("fct_sales", "fct_customers", "fct_product")
 MART_TABLES = DIMENSIONS + FACTS
 
 
-def build_marts(core: Mapping[str, DataFrame], as_of: dt.date) -> dict[str, DataFrame]:
-    """All eight mart tables from the nine core relations (stored names)."""
-    customers_dim = dim_customer(core["customers"])
-    return {
-        "dim_customer": customers_dim,
-        "dim_date": dim_date(core["orders"]),
-        "dim_geolocation": dim_geolocation(core["geolocation"]),
-        "dim_product": dim_product(core["product"], core["product_category_translation"]),
-        "dim_seller": dim_seller(core["sellers"]),
-        "fct_sales": fct_sales(
-            core["orders"],
-            core["order_items"],
-            core["customers"],
-            core["order_payment"],
-            core["order_reviews"],
-        ),
-        "fct_customers": fct_customers(
-            core["orders"],
-            core["customers"],
-            core["order_payment"],
-            core["order_items"],
-            core["order_reviews"],
-            customers_dim,
-            as_of,
-        ),
-        "fct_product": fct_product(core["order_items"], core["orders"]),
-    }
+def build_marts(core: Mapping[str, DataFrame], as_of: dt.date) -> LazyTables:
+    """All eight mart tables from the nine core relations (stored names), each
+    planned when first looked up."""
+    marts: LazyTables = LazyTables(
+        {
+            "dim_customer": lambda: dim_customer(core["customers"]),
+            "dim_date": lambda: dim_date(core["orders"]),
+            "dim_geolocation": lambda: dim_geolocation(core["geolocation"]),
+            "dim_product": lambda: dim_product(
+                core["product"], core["product_category_translation"]
+            ),
+            "dim_seller": lambda: dim_seller(core["sellers"]),
+            "fct_sales": lambda: fct_sales(
+                core["orders"],
+                core["order_items"],
+                core["customers"],
+                core["order_payment"],
+                core["order_reviews"],
+            ),
+            "fct_customers": lambda: fct_customers(
+                core["orders"],
+                core["customers"],
+                core["order_payment"],
+                core["order_items"],
+                core["order_reviews"],
+                marts["dim_customer"],
+                as_of,
+            ),
+            "fct_product": lambda: fct_product(core["order_items"], core["orders"]),
+        }
+    )
+    return marts

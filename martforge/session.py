@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 import warnings
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def checkpointed(tables: dict[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
+def checkpointed(tables: Mapping[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
     """Materialise each table in the session's checkpoint folder and cut its
     lineage, so that several checks or readers do not recompute it. Up to
     ``parallelism`` tables are written at once.

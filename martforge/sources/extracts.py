@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.operators.lazy import LazyTables
+
 # The nine order-side extracts that the daily refresh loads, in load order.
 EXTRACTS = (
     "raw_orders",
@@ -30,6 +32,8 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(extract_path(source_dir, name))
 
 
-def read_extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All nine extracts, keyed by name (lazy: nothing is read until an action)."""
-    return {name: read_extract(spark, source_dir, name) for name in EXTRACTS}
+def read_extracts(spark: SparkSession, source_dir: str) -> LazyTables:
+    """All nine extracts, keyed by name; each is opened when first looked up."""
+    return LazyTables(
+        {name: (lambda name=name: read_extract(spark, source_dir, name)) for name in EXTRACTS}
+    )
