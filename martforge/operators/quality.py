@@ -247,31 +247,36 @@ def _keyed_checks(
     else:
         counted = counted.withColumn("_found", F.lit(None).cast("boolean"))
 
-    def failing(check: Check) -> Column:
-        if check.kind == "relationship":
-            return F.col("_key").isNotNull() & F.col("_found").isNull()
-        return F.col("_key").isNotNull() & (F.col("_n") > 1)
-
-    aggs = []
-    for i, _, check in numbered:
-        mine = F.col("_check") == i
-        fail = mine & failing(check)
-        aggs += [
-            F.coalesce(F.sum(F.when(mine, F.col("_n"))), F.lit(0)).alias(f"_r{i}"),
-            F.coalesce(F.sum(F.when(fail, F.col("_n"))), F.lit(0)).alias(f"_f{i}"),
-            F.count_if(fail).alias(f"_v{i}"),
-        ]
-    rows = [
-        _report_row(
-            check,
-            F.col(f"_r{i}"),
-            F.col(f"_f{i}"),
-            F.lit(None) if check.kind == "relationship" else F.col(f"_v{i}"),
-            table_name,
-        )
-        for i, table_name, check in numbered
-    ]
-    return counted.agg(*aggs).select(F.inline(F.array(*rows)))
+    relationship_ids = [i for i, _ in related] or [-1]
+    is_relationship = F.col("_check").isin(*relationship_ids)
+    failing = F.col("_key").isNotNull() & F.when(
+        is_relationship, F.col("_found").isNull()
+    ).otherwise(F.col("_n") > 1)
+    per_check = counted.groupBy("_check").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(failing, F.col("_n"))).alias("_failing_rows"),
+        F.count_if(failing).alias("_failing_values"),
+    )
+    spark = counted.sparkSession
+    meta = spark.createDataFrame(
+        [(i, t, c.kind, c.column_name) for i, t, c in numbered],
+        "_check int, table_name string, check_name string, column_name string",
+    )
+    rows = F.coalesce(F.col("_rows"), F.lit(0))
+    failing_rows = F.coalesce(F.col("_failing_rows"), F.lit(0))
+    failing_values = F.when(
+        F.col("check_name") != "relationship", F.coalesce(F.col("_failing_values"), F.lit(0))
+    )
+    # The metadata holds one row per check of the suite: a broadcast lookup.
+    return F.broadcast(meta).join(per_check, "_check", "left").select(
+        "table_name",
+        "check_name",
+        "column_name",
+        rows.cast("bigint").alias("row_count"),
+        failing_rows.cast("bigint").alias("failing_rows"),
+        failing_values.cast("bigint").alias("failing_values"),
+        (failing_rows == 0).alias("success"),
+    )
 
 
 def run_check_sets(

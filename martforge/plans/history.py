@@ -20,7 +20,7 @@ def append_history(report: DataFrame, history_path: str, run_id: str) -> None:
     (
         report.withColumn("run_id", F.lit(run_id))
         .select(*HISTORY_COLUMNS)
-        .repartition(1, "run_id", "suite")
+        .repartition("run_id", "suite")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", "suite")

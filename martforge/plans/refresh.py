@@ -112,11 +112,11 @@ class RefreshRun:
         failures = self.record(run_suite(suite, tables), suite.name)
         return StageResult(stage, "passed" if failures == 0 else "failed", failures)
 
-    def record(self, report: DataFrame, suite_name: str) -> int:
-        """Append a suite's report to the history; return its failing checks."""
+    def record(self, report: DataFrame, *suite_names: str) -> int:
+        """Append suite reports to the history; return their failing checks."""
         append_history(report, self.history_path, self.run_id)
         stored = read_history(self.spark, self.history_path, self.run_id)
-        return stored.filter((F.col("suite") == suite_name) & ~F.col("success")).count()
+        return stored.filter(F.col("suite").isin(*suite_names) & ~F.col("success")).count()
 
     def _core(self) -> StageResult:
         core = build_core(self.warehouse.tables("staging"))
@@ -145,7 +145,11 @@ class RefreshRun:
 
     def _soft_checks(self) -> StageResult:
         facts = self.warehouse.tables("marts")
-        failures = sum(self.record(run_suite(s, facts), s.name) for s in SOFT_SUITES)
+        reports = [run_suite(s, facts) for s in SOFT_SUITES]
+        combined = reports[0]
+        for report in reports[1:]:
+            combined = combined.unionByName(report)
+        failures = self.record(combined, *[s.name for s in SOFT_SUITES])
         return StageResult("soft_checks", "passed" if failures == 0 else "failed", failures)
 
     # ---- running the stages ---------------------------------------------------

@@ -55,7 +55,7 @@ class Warehouse:
         return StoredTable(layer, name, path, int(observed.get["rows"]))
 
     def write_all(
-        self, layer: str, tables: Mapping[str, DataFrame], run_id: str, parallelism: int = 4
+        self, layer: str, tables: Mapping[str, DataFrame], run_id: str, parallelism: int = 8
     ) -> dict[str, StoredTable]:
         """Write several independent tables, submitting up to ``parallelism``
         Spark jobs at once so small tables do not leave the cluster idle.

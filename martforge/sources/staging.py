@@ -28,7 +28,7 @@ def ingest_extracts(
     run_id: str,
     names: Sequence[str] = EXTRACTS,
     reader: Callable[[SparkSession, str, str], DataFrame] = read_extract,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> list[IngestResult]:
     """Load every extract in ``names`` into the staging layer.
 
