@@ -6,6 +6,8 @@ Extract times are naive local text ``yyyy-MM-dd HH:mm:ss``; they become
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +55,10 @@ def days_between(end: Column | str, start: Column | str) -> Column:
     """Calendar days from the date of ``start`` to the date of ``end``; may be
     negative. 23:59 to 00:01 the next day is 1."""
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal. Unlike ``lit(datetime)``, which goes through
+    the Python process's local time zone, it means the same wall-clock time in
+    any session."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S")), F.lit(TIMESTAMP_TEXT))

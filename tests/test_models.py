@@ -31,3 +31,13 @@ MODELS = [
 @pytest.mark.parametrize("name,sql", MODELS, ids=[m[0] for m in MODELS])
 def test_model_matches_reference_sql(spark, sf_small, same_rows, name, sql):
     same_rows(getattr(queries, name)(spark, sf_small), sql)
+
+
+@pytest.mark.parametrize("name,sql", [MODELS[1], MODELS[10], MODELS[16]], ids=["core_orders", "dim_date", "fct_product"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small, same_rows, name, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Bangkok")
+    try:
+        same_rows(getattr(queries, name)(spark, sf_small), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
