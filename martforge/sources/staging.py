@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from martforge.sources.extracts import EXTRACTS, read_extract
 
@@ -42,7 +43,8 @@ def ingest_extracts(
         try:
             df = reader(warehouse.spark, source_dir, name)
             return warehouse.write("staging", name, df, run_id)
-        except (AnalysisException, OSError, RuntimeError, ValueError):
+        except (PySparkException, Py4JJavaError, OSError, ValueError):
+            # Missing path, unreadable file or a failed write of this extract.
             return None
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:

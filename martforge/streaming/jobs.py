@@ -260,7 +260,10 @@ def stream_hourly_orders(
 ):
     """Orders per purchase hour, dropping rows that arrive more than
     ``lateness`` behind the latest purchase time seen. An hour is written once
-    the watermark passes its end (append mode, exactly-once file sink)."""
+    the watermark passes its end (append mode, exactly-once file sink).
+
+    Spark judges lateness against the watermark in force at the previous
+    micro-batch, so a row is dropped once it is behind that watermark."""
     raw = read_stream(spark, source, ORDERS_SCHEMA, max_files_per_trigger)
     timed = raw.select(parse_timestamp("order_purchase_timestamp").cast("timestamp").alias("purchased"))
     hourly = (
