@@ -19,9 +19,13 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Text to timestamp without time zone. Null stays null; under ANSI mode a
-    text that does not parse raises instead of silently becoming null."""
-    return F.to_timestamp_ntz(_col(c), F.lit(TIMESTAMP_TEXT))
+    """Text to timestamp without time zone. Null stays null; a text that does
+    not parse fails the job (with or without ANSI mode) instead of silently
+    becoming null."""
+    from martforge.functions.numeric import strict
+
+    text = _col(c)
+    return strict(F.to_timestamp_ntz(text, F.lit(TIMESTAMP_TEXT)), text, "timestamp_ntz")
 
 
 def parse_date(c: Column | str) -> Column:

@@ -20,6 +20,7 @@ from martforge.functions import (
     to_money,
     to_whole,
 )
+from martforge.functions.numeric import to_int
 from martforge.operators.lazy import LazyTables
 from martforge.operators.relational import latest_per_key
 from martforge.session import small_side
@@ -44,7 +45,7 @@ def core_customers(raw_customers: DataFrame) -> DataFrame:
         hash_key("customer_id").alias("customer_pk"),
         "customer_id",
         "customer_unique_id",
-        F.col("customer_zip_code_prefix").cast("int").alias("customer_zip_code_prefix"),
+        to_int("customer_zip_code_prefix").alias("customer_zip_code_prefix"),
         "customer_city",
         "customer_state",
     )
@@ -73,7 +74,7 @@ def core_order_items(raw_order_items: DataFrame) -> DataFrame:
             "order_item_pk"
         ),
         "order_id",
-        F.col("order_item_id").cast("smallint").alias("order_item_id"),
+        to_int("order_item_id", "smallint").alias("order_item_id"),
         "product_id",
         "seller_id",
         parse_timestamp("shipping_limit_date").alias("shipping_limit_date"),
@@ -89,9 +90,9 @@ def core_order_payment(raw_order_payments: DataFrame) -> DataFrame:
             "order_payment_pk"
         ),
         "order_id",
-        F.col("payment_sequential").cast("smallint").alias("payment_sequential"),
+        to_int("payment_sequential", "smallint").alias("payment_sequential"),
         "payment_type",
-        F.col("payment_installments").cast("smallint").alias("payment_installments"),
+        to_int("payment_installments", "smallint").alias("payment_installments"),
         to_money("payment_value").alias("payment_value"),
     )
 
@@ -115,7 +116,7 @@ def typed_reviews(raw_order_reviews: DataFrame) -> DataFrame:
     return raw_order_reviews.select(
         "review_id",
         "order_id",
-        F.col("review_score").cast("smallint").alias("review_score"),
+        to_int("review_score", "smallint").alias("review_score"),
         "review_comment_title",
         "review_comment_message",
         parse_timestamp("review_creation_date").alias("review_creation_date"),
@@ -182,7 +183,7 @@ def core_sellers(raw_sellers: DataFrame) -> DataFrame:
     return raw_sellers.select(
         hash_key("seller_id").alias("seller_pk"),
         "seller_id",
-        F.col("seller_zip_code_prefix").cast("int").alias("seller_zip_code_prefix"),
+        to_int("seller_zip_code_prefix").alias("seller_zip_code_prefix"),
         "seller_city",
         "seller_state",
     )
@@ -191,7 +192,7 @@ def core_sellers(raw_sellers: DataFrame) -> DataFrame:
 def core_geolocation(raw_geolocation: DataFrame) -> DataFrame:
     """Every geolocation point, repeats included, with 8-decimal coordinates."""
     return raw_geolocation.select(
-        F.col("geolocation_zip_code_prefix").cast("int").alias("geolocation_zip_code_prefix"),
+        to_int("geolocation_zip_code_prefix").alias("geolocation_zip_code_prefix"),
         to_money("geolocation_lat", 10, 8).alias("geolocation_lat"),
         to_money("geolocation_lng", 11, 8).alias("geolocation_lng"),
         "geolocation_city",
