@@ -100,15 +100,15 @@ class RefreshRun:
     def manifest_path(self) -> str:
         return f"{self.warehouse.root}/_manifest"
 
-    # ---- stages -------------------------------------------------------------
+    # ---- stages (each usable on its own) --------------------------------------
 
-    def _ingest(self) -> StageResult:
+    def ingest(self) -> StageResult:
         loaded = ingest_extracts(self.warehouse, self.source_dir, self.run_id)
         ok = all(r.status == "loaded" for r in loaded)
         rows = sum(r.row_count or 0 for r in loaded)
         return StageResult("ingest", "passed" if ok else "failed", rows)
 
-    def _check(self, stage: str, suite: Suite, tables: Mapping[str, DataFrame]) -> StageResult:
+    def check(self, stage: str, suite: Suite, tables: Mapping[str, DataFrame]) -> StageResult:
         failures = self.record(run_suite(suite, tables), suite.name)
         return StageResult(stage, "passed" if failures == 0 else "failed", failures)
 
@@ -118,18 +118,18 @@ class RefreshRun:
         stored = read_history(self.spark, self.history_path, self.run_id)
         return stored.filter(F.col("suite").isin(*suite_names) & ~F.col("success")).count()
 
-    def _core(self) -> StageResult:
+    def build_core_layer(self) -> StageResult:
         core = build_core(self.warehouse.tables("staging"))
         stored = self.warehouse.write_all("core", core, self.run_id).values()
         self.warehouse.publish(stored, self.run_id)
         return StageResult("core", "passed", sum(t.row_count for t in stored))
 
-    def _marts(self) -> StageResult:
+    def build_mart_layer(self) -> StageResult:
         marts = build_marts(self.warehouse.tables("core"), self.as_of)
         self.pending_marts = self.warehouse.write_all("marts", marts, self.run_id)
         return StageResult("marts", "passed", sum(t.row_count for t in self.pending_marts.values()))
 
-    def _publish(self) -> StageResult:
+    def publish(self) -> StageResult:
         self.warehouse.publish(self.pending_marts.values(), self.run_id)
         manifest = [
             (name, self.as_of, self.pending_marts[name].row_count, self.pending_marts[name].path, self.run_id)
@@ -143,7 +143,7 @@ class RefreshRun:
         )
         return StageResult("publish", "passed", len(manifest))
 
-    def _soft_checks(self) -> StageResult:
+    def soft_checks(self) -> StageResult:
         facts = self.warehouse.tables("marts")
         reports = [run_suite(s, facts) for s in SOFT_SUITES]
         combined = reports[0]
@@ -156,20 +156,20 @@ class RefreshRun:
 
     def run(self) -> list[StageResult]:
         steps = {
-            "ingest": self._ingest,
-            "staging_checks": lambda: self._check(
+            "ingest": self.ingest,
+            "staging_checks": lambda: self.check(
                 "staging_checks", SUITE_STAGING_ORDERS, self.warehouse.tables("staging")
             ),
-            "core": self._core,
-            "core_checks": lambda: self._check(
+            "core": self.build_core_layer,
+            "core_checks": lambda: self.check(
                 "core_checks", SUITE_CORE, self.warehouse.tables("core")
             ),
-            "marts": self._marts,
-            "mart_checks": lambda: self._check(
+            "marts": self.build_mart_layer,
+            "mart_checks": lambda: self.check(
                 "mart_checks", SUITE_MARTS, self.warehouse.read(self.pending_marts)
             ),
-            "publish": self._publish,
-            "soft_checks": self._soft_checks,
+            "publish": self.publish,
+            "soft_checks": self.soft_checks,
         }
         self.results = []
         blocked = False

@@ -11,15 +11,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.operators import analytics, approx, audits, baskets, learning
+from martforge.operators import (
+    analytics,
+    approx,
+    audits,
+    baskets,
+    dimensions,
+    facts,
+    learning,
+    quality,
+    rollups,
+    suites,
+)
 from martforge.operators import core as core_models
-from martforge.operators import dimensions, facts, rollups
-from martforge.operators.facts import sales_lines
 from martforge.operators.core import CORE_RELATIONS_SQL
 from martforge.operators.dimensions import DIMENSIONS_SQL
-from martforge.operators.facts import FACTS_SQL
+from martforge.operators.facts import FACTS_SQL, sales_lines
 from martforge.operators.rollups import ORDER_AGGREGATES_SQL, ORDER_ROLLUP_SQL
-from martforge.operators import quality, suites
 from martforge.operators.star import FACTS, build_marts
 from martforge.session import checkpointed
 from martforge.sources.extracts import extract_path, read_extract, read_extracts
@@ -405,9 +413,19 @@ def raw_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_report(spark, ingest_extracts(warehouse, source_dir, "ingest"))
 
 
+def _stages(spark: SparkSession, source_dir: str):
+    from martforge.plans.refresh import RefreshRun
+
+    return RefreshRun(spark, source_dir, _fresh_root(spark), AS_OF)
+
+
 def core_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the nine core relations, then run the strict core suite."""
-    run = _run(spark, source_dir, stop_after="core_checks")
+    """Stage the extracts, build and store the nine core relations, then run the
+    strict core suite on the stored tables (its verdict gates the marts)."""
+    run = _stages(spark, source_dir)
+    run.ingest()
+    run.build_core_layer()
+    run.check("core_checks", suites.SUITE_CORE, run.warehouse.tables("core"))
     current = run.warehouse.current("core")
     return spark.createDataFrame(
         [(name, t.row_count) for name, t in sorted(current.items())],
@@ -416,8 +434,15 @@ def core_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the eight mart tables, check them, and publish them."""
-    run = _run(spark, source_dir, stop_after="publish")
+    """Build the eight mart tables from stored core relations into new folders,
+    run the strict mart suite on them, and publish them only if it passes."""
+    run = _stages(spark, source_dir)
+    run.ingest()
+    run.build_core_layer()
+    run.build_mart_layer()
+    verdict = run.check("mart_checks", suites.SUITE_MARTS, run.warehouse.read(run.pending_marts))
+    if verdict.status == "passed":
+        run.publish()
     return spark.createDataFrame(
         [(name, t.row_count) for name, t in sorted(run.pending_marts.items())],
         "table_name string, row_count bigint",
