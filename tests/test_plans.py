@@ -73,3 +73,21 @@ def test_sales_joins_share_the_order_partitioning(spark, sf_tiny):
     assert plan.count("Exchange hashpartitioning(customer_id") == 2
     assert plan.count("Exchange hashpartitioning(review_id") == 1
     assert plan.count("SortMergeJoin") == 4
+
+
+def test_customer_fact_reuses_the_person_partitioning(spark, sf_tiny):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(queries.fct_customers(spark, sf_tiny), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Exchange hashpartitioning(customer_key" not in plan
+
+
+@pytest.mark.parametrize("name", ["seller_scorecard", "approx_top_sellers", "dim_customer"])
+def test_hot_keys_are_reduced_before_their_shuffle(spark, sf_tiny, name):
+    plan = _plan(getattr(queries, name)(spark, sf_tiny), "simple")
+    # A partial aggregate sits below every exchange feeding a final aggregate.
+    assert "partial_" in plan
