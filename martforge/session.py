@@ -74,6 +74,7 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -83,7 +84,9 @@ RECOMMENDED_CONF = {
 def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
     """Apply ``RECOMMENDED_CONF`` to a session builder.
 
-    ANSI mode makes bad casts fail the job (the core layer relies on it); skew
+    ANSI mode makes bad casts fail inside the cast; checkpoint files of
+    DataFrames that are no longer referenced (one per upserted micro-batch) are
+    cleaned up; skew
     join splitting and partition coalescing let one plan serve both small and
     very large inputs; the RocksDB state store keeps large streaming state
     (one entry per order or review id) off the JVM heap.
