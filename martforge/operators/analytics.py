@@ -712,3 +712,39 @@ SELECT p.seller_id, COUNT(*) AS orders,
 FROM pairs p JOIN core_orders o ON p.order_id = o.order_id
 GROUP BY p.seller_id
 """
+
+
+def payment_type_mix_by_state(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Payment rows, orders, value and mean instalments per customer state and
+    payment type, over payments of orders whose customer is known. Payments are
+    reduced to (order, type) first, so the joins see one row per pair."""
+    per_order = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("_payments"),
+        F.sum("payment_value").alias("_value"),
+        F.sum("payment_installments").alias("_installments"),
+    )
+    states = orders.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_state"), "customer_id"
+    )
+    return (
+        per_order.join(states, "order_id")
+        .groupBy("customer_state", "payment_type")
+        .agg(
+            F.sum("_payments").alias("payments"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("_value").cast("decimal(20,2)").alias("value"),
+            (F.sum("_installments") / F.sum("_payments")).alias("avg_installments"),
+        )
+    )
+
+
+PAYMENT_TYPE_MIX_BY_STATE_SQL = """
+SELECT c.customer_state, p.payment_type, COUNT(*) AS payments,
+       COUNT(DISTINCT p.order_id) AS orders,
+       CAST(SUM(p.payment_value) AS DECIMAL(20,2)) AS value,
+       AVG(p.payment_installments) AS avg_installments
+FROM core_order_payment p
+JOIN core_orders o ON p.order_id = o.order_id
+JOIN core_customers c ON o.customer_id = c.customer_id
+GROUP BY 1, 2
+"""

@@ -784,3 +784,14 @@ def seller_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 REVIEW_RESPONSE_TIME_SQL = f"{WAREHOUSE_CTES_SQL} {analytics.REVIEW_RESPONSE_TIME_SQL}"
 SELLER_CANCELLATION_RATE_SQL = f"{WAREHOUSE_CTES_SQL} {analytics.SELLER_CANCELLATION_RATE_SQL}"
+
+
+def payment_type_mix_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.payment_type_mix_by_state(
+        core_order_payment(spark, source_dir),
+        core_orders(spark, source_dir),
+        core_customers(spark, source_dir),
+    )
+
+
+PAYMENT_TYPE_MIX_BY_STATE_SQL = f"{WAREHOUSE_CTES_SQL} {analytics.PAYMENT_TYPE_MIX_BY_STATE_SQL}"

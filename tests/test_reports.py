@@ -27,6 +27,7 @@ REPORTS = [
     "item_key_collision_audit",
     "review_response_time",
     "seller_cancellation_rate",
+    "payment_type_mix_by_state",
 ]
 
 
