@@ -71,3 +71,30 @@ def test_bad_values_fail_the_job_with_or_without_ansi(spark, ansi):
             core.core_orders(orders).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_repartitioned_inputs_give_the_same_rows(spark, sf_small):
+    from martforge.operators.core import build_core
+    from martforge.operators.star import build_marts
+    from martforge.sources.extracts import read_extracts
+    from tests.compare import rows_of_spark
+
+    raw = read_extracts(spark, sf_small)
+    shuffled = {name: raw[name].repartition(7) for name in raw}
+    for name in ("fct_sales", "fct_customers", "dim_customer"):
+        a = build_marts(build_core(raw), queries.AS_OF)[name]
+        b = build_marts(build_core(shuffled), queries.AS_OF)[name]
+        assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_product_fact_never_exceeds_sales_fact_when_customers_are_known(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    orders = queries.core_orders(spark, sf_small)
+    customers = queries.core_customers(spark, sf_small)
+    known = orders.join(customers.select("customer_id"), "customer_id", "left_semi")
+    assert known.count() == orders.count()
+    sales = queries.fct_sales(spark, sf_small).count()
+    product = queries.fct_product(spark, sf_small).count()
+    assert product <= sales
+    assert orders.filter(F.col("order_status") == "delivered").count() > 0
