@@ -296,3 +296,49 @@ def run_suite(suite: Suite, tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("severity", F.lit(suite.severity))
         .select(*SUITE_ORDER)
     )
+
+
+# ---- suites as configuration ---------------------------------------------------------
+
+_CHECK_FIELDS = ("columns", "values", "min_value", "max_value", "predicate", "parent", "parent_field")
+
+
+def check_to_spec(check: Check) -> dict:
+    """A check as a JSON-ready dict, omitting empty fields."""
+    spec: dict = {"kind": check.kind}
+    for name in _CHECK_FIELDS:
+        value = getattr(check, name)
+        if value not in (None, ()):
+            spec[name] = list(value) if isinstance(value, tuple) else value
+    return spec
+
+
+def check_from_spec(spec: dict) -> Check:
+    fields = {k: (tuple(v) if isinstance(v, list) else v) for k, v in spec.items() if k != "kind"}
+    unknown = set(fields) - set(_CHECK_FIELDS)
+    if unknown:
+        raise ValueError(f"unknown check fields: {sorted(unknown)}")
+    return Check(spec["kind"], **fields)
+
+
+def suite_to_spec(suite: Suite) -> dict:
+    """A suite as a JSON-ready dict: name, severity and checks per table."""
+    return {
+        "name": suite.name,
+        "severity": suite.severity,
+        "tables": [
+            {"table": table, "checks": [check_to_spec(c) for c in checks]}
+            for table, checks in suite.tables
+        ],
+    }
+
+
+def suite_from_spec(spec: dict) -> Suite:
+    """Build a suite from ``suite_to_spec``'s shape (e.g. loaded from JSON)."""
+    if spec.get("severity") not in ("strict", "soft"):
+        raise ValueError("severity must be 'strict' or 'soft'")
+    return _suite(
+        spec["name"],
+        spec["severity"],
+        [(t["table"], [check_from_spec(c) for c in t["checks"]]) for t in spec["tables"]],
+    )

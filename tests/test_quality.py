@@ -121,3 +121,28 @@ def test_suites_report_every_check_once(spark, sf_small):
     keys = report.select("suite", "table_name", "check_name", "column_name").distinct().count()
     assert keys == 46
     assert report.filter(F.col("severity") != "strict").count() == 0
+
+
+@pytest.mark.parametrize(
+    "suite",
+    [
+        suites.SUITE_STAGING_ORDERS,
+        suites.SUITE_CORE,
+        suites.SUITE_MARTS,
+        *suites.SOFT_SUITES,
+        suites.SUITE_INVOICE_CONFORMANCE,
+    ],
+    ids=lambda s: s.name,
+)
+def test_suite_specs_round_trip_through_json(suite):
+    import json
+
+    text = json.dumps(suites.suite_to_spec(suite))
+    assert suites.suite_from_spec(json.loads(text)) == suite
+
+
+def test_suite_spec_rejects_unknown_fields():
+    spec = suites.suite_to_spec(suites.SUITE_STAGING_ORDERS)
+    spec["tables"][0]["checks"][0]["colour"] = "red"
+    with pytest.raises(ValueError):
+        suites.suite_from_spec(spec)
