@@ -342,3 +342,90 @@ def suite_from_spec(spec: dict) -> Suite:
         spec["severity"],
         [(t["table"], [check_from_spec(c) for c in t["checks"]]) for t in spec["tables"]],
     )
+
+
+# Reference SQL (DuckDB) for the two suites on raw extracts, over the extracts
+# registered as views under their names.
+SUITE_STAGING_ORDERS_SQL = """
+WITH counted AS (SELECT order_id, COUNT(*) AS n FROM raw_orders GROUP BY order_id),
+totals AS (SELECT COUNT(*) AS rows FROM raw_orders),
+bad_status AS (
+    SELECT COUNT(*) AS rows_out, COUNT(DISTINCT order_status) AS values_out FROM raw_orders
+    WHERE order_status NOT IN ('delivered', 'shipped', 'invoiced', 'processing', 'created',
+                               'canceled', 'unavailable', 'approved')
+)
+SELECT 'suite_staging_orders' AS suite, 'raw_orders' AS table_name, check_name, column_name,
+       'strict' AS severity, row_count, failing_rows, failing_values,
+       COALESCE(CASE WHEN check_name = 'columns_match' THEN failing_values ELSE failing_rows END, 0) = 0
+           AS success
+FROM (
+    SELECT 'columns_match' AS check_name, '*' AS column_name, (SELECT rows FROM totals) AS row_count,
+           CAST(NULL AS BIGINT) AS failing_rows,
+           CAST((SELECT COUNT(*) FROM information_schema.columns WHERE table_name = 'raw_orders'
+                 AND column_name NOT IN ('order_id', 'customer_id', 'order_status',
+                     'order_purchase_timestamp', 'order_approved_at', 'order_delivered_carrier_date',
+                     'order_delivered_customer_date', 'order_estimated_delivery_date'))
+                + 8 - (SELECT COUNT(*) FROM information_schema.columns WHERE table_name = 'raw_orders'
+                 AND column_name IN ('order_id', 'customer_id', 'order_status',
+                     'order_purchase_timestamp', 'order_approved_at', 'order_delivered_carrier_date',
+                     'order_delivered_customer_date', 'order_estimated_delivery_date')) AS BIGINT)
+               AS failing_values
+    UNION ALL
+    SELECT 'unique', 'order_id', (SELECT rows FROM totals),
+           CAST(COALESCE(SUM(n) FILTER (WHERE order_id IS NOT NULL AND n > 1), 0) AS BIGINT),
+           COUNT(*) FILTER (WHERE order_id IS NOT NULL AND n > 1)
+    FROM counted
+    UNION ALL
+    SELECT 'not_null', 'order_id', COUNT(*), COUNT(*) FILTER (WHERE order_id IS NULL), NULL
+    FROM raw_orders
+    UNION ALL
+    SELECT 'not_null', 'customer_id', COUNT(*), COUNT(*) FILTER (WHERE customer_id IS NULL), NULL
+    FROM raw_orders
+    UNION ALL
+    SELECT 'accepted_values', 'order_status', (SELECT rows FROM totals), rows_out, values_out
+    FROM bad_status
+)
+"""
+
+SUITE_INVOICE_CONFORMANCE_SQL = """
+WITH totals AS (SELECT COUNT(*) AS rows FROM raw_invoices),
+pairs AS (
+    SELECT invoice_no, product_id, COUNT(*) AS n FROM raw_invoices GROUP BY invoice_no, product_id
+)
+SELECT 'suite_invoice_conformance' AS suite, 'raw_invoices' AS table_name, check_name,
+       column_name, 'soft' AS severity, row_count, failing_rows, failing_values,
+       COALESCE(CASE WHEN check_name = 'columns_match' THEN failing_values ELSE failing_rows END, 0) = 0
+           AS success
+FROM (
+    SELECT 'columns_match' AS check_name, '*' AS column_name, (SELECT rows FROM totals) AS row_count,
+           CAST(NULL AS BIGINT) AS failing_rows,
+           CAST((SELECT COUNT(*) FROM information_schema.columns WHERE table_name = 'raw_invoices'
+                 AND column_name NOT IN ('invoice_no', 'invoice_date', 'customer_id', 'customer_name', 'gender', 'product_id', 'product_name', 'quantity', 'unit_price', 'payment_id', 'payment_date', 'payment_method', 'country', 'email', 'signup_date', 'category'))
+                + 16 - (SELECT COUNT(*) FROM information_schema.columns
+                        WHERE table_name = 'raw_invoices' AND column_name IN ('invoice_no', 'invoice_date', 'customer_id', 'customer_name', 'gender', 'product_id', 'product_name', 'quantity', 'unit_price', 'payment_id', 'payment_date', 'payment_method', 'country', 'email', 'signup_date', 'category')) AS BIGINT)
+               AS failing_values
+    UNION ALL
+    SELECT 'not_null', 'invoice_no', COUNT(*), COUNT(*) FILTER (WHERE invoice_no IS NULL), NULL
+    FROM raw_invoices
+    UNION ALL
+    SELECT 'not_null', 'customer_id', COUNT(*), COUNT(*) FILTER (WHERE customer_id IS NULL), NULL
+    FROM raw_invoices
+    UNION ALL
+    SELECT 'accepted_values', 'gender', COUNT(*),
+           COUNT(*) FILTER (WHERE gender NOT IN ('M', 'F', 'U')),
+           COUNT(DISTINCT gender) FILTER (WHERE gender NOT IN ('M', 'F', 'U'))
+    FROM raw_invoices
+    UNION ALL
+    SELECT 'between', 'quantity', COUNT(*), COUNT(*) FILTER (WHERE quantity < 0), NULL
+    FROM raw_invoices
+    UNION ALL
+    SELECT 'between', 'unit_price', COUNT(*), COUNT(*) FILTER (WHERE unit_price < 0.01), NULL
+    FROM raw_invoices
+    UNION ALL
+    SELECT 'unique_combination', 'invoice_no,product_id', (SELECT rows FROM totals),
+           CAST(COALESCE(SUM(n) FILTER (WHERE (invoice_no IS NOT NULL OR product_id IS NOT NULL)
+                                        AND n > 1), 0) AS BIGINT),
+           COUNT(*) FILTER (WHERE (invoice_no IS NOT NULL OR product_id IS NOT NULL) AND n > 1)
+    FROM pairs
+)
+"""

@@ -795,3 +795,7 @@ def payment_type_mix_by_state(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 PAYMENT_TYPE_MIX_BY_STATE_SQL = f"{WAREHOUSE_CTES_SQL} {analytics.PAYMENT_TYPE_MIX_BY_STATE_SQL}"
+
+
+SUITE_STAGING_ORDERS_SQL = suites.SUITE_STAGING_ORDERS_SQL
+SUITE_INVOICE_CONFORMANCE_SQL = suites.SUITE_INVOICE_CONFORMANCE_SQL

@@ -107,6 +107,8 @@ CHECK_JOBS = [
     ("check_between", queries.CHECK_BETWEEN_SQL),
     ("check_expression", queries.CHECK_EXPRESSION_SQL),
     ("check_relationship", queries.CHECK_RELATIONSHIP_SQL),
+    ("suite_staging_orders", queries.SUITE_STAGING_ORDERS_SQL),
+    ("suite_invoice_conformance", queries.SUITE_INVOICE_CONFORMANCE_SQL),
 ]
 
 
