@@ -79,26 +79,32 @@ def _marts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> dict
 
 
 def core_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows typed and keyed: one per purchase, zip prefix as an integer."""
     return core_models.core_customers(read_extract(spark, source_dir, "raw_customers"))
 
 
 def core_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with a hash key, four event timestamps and the estimated delivery date."""
     return core_models.core_orders(read_extract(spark, source_dir, "raw_orders"))
 
 
 def core_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, one per unit, with a composite key and two-decimal money."""
     return core_models.core_order_items(read_extract(spark, source_dir, "raw_order_items"))
 
 
 def core_order_payment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment rows of each order with a composite key; sequence gaps kept."""
     return core_models.core_order_payment(read_extract(spark, source_dir, "raw_order_payments"))
 
 
 def core_order_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews deduplicated to one row per review id (latest answer wins, unanswered first)."""
     return core_models.core_order_reviews(read_extract(spark, source_dir, "raw_order_reviews"))
 
 
 def core_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product catalog with whole-number measures; untranslated categories become null."""
     return core_models.core_product(
         read_extract(spark, source_dir, "raw_products"),
         read_extract(spark, source_dir, "category_translation"),
@@ -106,16 +112,19 @@ def core_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def core_product_category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category translation list keyed by the local name."""
     return core_models.core_product_category_translation(
         read_extract(spark, source_dir, "category_translation")
     )
 
 
 def core_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers with a hash key and the zip prefix as an integer."""
     return core_models.core_sellers(read_extract(spark, source_dir, "raw_sellers"))
 
 
 def core_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every zip-prefix geolocation point, repeats included, as 8-decimal coordinates."""
     return core_models.core_geolocation(read_extract(spark, source_dir, "raw_geolocation"))
 
 
@@ -123,28 +132,34 @@ def core_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per person with the address of their greatest customer id."""
     return dimensions.dim_customer(core_customers(spark, source_dir))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar attributes of every purchase date that occurs."""
     return dimensions.dim_date(core_orders(spark, source_dir))
 
 
 def dim_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per zip prefix: exact mean point and greatest city and state text."""
     return dimensions.dim_geolocation(core_geolocation(spark, source_dir))
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per product with its category and English category name."""
     return dimensions.dim_product(
         core_product(spark, source_dir), core_product_category_translation(spark, source_dir)
     )
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per seller with key, city and state."""
     return dimensions.dim_seller(core_sellers(spark, source_dir))
 
 
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of delivered orders with a known customer, with the order payment total and mean score."""
     core = _core(spark, source_dir)
     return facts.fct_sales(
         core["orders"],
@@ -156,14 +171,17 @@ def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_customers(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One row per person over purchased orders: orders, spend, items, score, dates and recency."""
     return _marts(spark, source_dir, as_of)["fct_customers"]
 
 
 def fct_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of delivered orders with purchase and delivery times: revenue, freight, shipping days."""
     return facts.fct_product(core_order_items(spark, source_dir), core_orders(spark, source_dir))
 
 
 def order_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: payment total, unit count and mean review score, reduced before any join."""
     core = _core(spark, source_dir)
     return rollups.order_rollup(
         core["orders"], core["order_payment"], core["order_items"], core["order_reviews"]
@@ -243,6 +261,7 @@ def check_columns_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suite_staging_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five strict checks on the raw order extract."""
     return suites.run_suite(
         suites.SUITE_STAGING_ORDERS, {"raw_orders": read_extract(spark, source_dir, "raw_orders")}
     )
@@ -265,11 +284,13 @@ def _facts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> dict
 
 
 def suite_mart_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six soft checks on the sales fact, materialised first."""
     marts = _marts(spark, source_dir)
     return suites.run_suite(suites.SUITE_MART_SALES, checkpointed({"fct_sales": marts["fct_sales"]}))
 
 
 def suite_mart_customers(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The four soft checks on the customer fact, materialised first."""
     marts = _marts(spark, source_dir, as_of)
     return suites.run_suite(
         suites.SUITE_MART_CUSTOMERS, checkpointed({"fct_customers": marts["fct_customers"]})
@@ -277,6 +298,7 @@ def suite_mart_customers(spark: SparkSession, source_dir: str, as_of: dt.date =
 
 
 def suite_mart_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven soft checks on the product delivery fact, materialised first."""
     marts = _marts(spark, source_dir)
     return suites.run_suite(
         suites.SUITE_MART_PRODUCT, checkpointed({"fct_product": marts["fct_product"]})
@@ -284,6 +306,7 @@ def suite_mart_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suite_invoice_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven conformance checks on the flat invoice feed."""
     return suites.run_suite(
         suites.SUITE_INVOICE_CONFORMANCE,
         {"raw_invoices": read_extract(spark, source_dir, "raw_invoices")},
@@ -394,7 +417,8 @@ def _fresh_root(spark: SparkSession) -> str:
 def _run(spark: SparkSession, source_dir: str, stop_after: str | None = None, **kw):
     from martforge.plans.refresh import RefreshRun
 
-    run = RefreshRun(spark, source_dir, kw.pop("root", None) or _fresh_root(spark), AS_OF, stop_after=stop_after, **kw)
+    root = kw.pop("root", None) or _fresh_root(spark)
+    run = RefreshRun(spark, source_dir, root, AS_OF, stop_after=stop_after, **kw)
     run.run()
     return run
 
@@ -501,35 +525,41 @@ def quality_gate_verdict(spark: SparkSession, source_dir: str, as_of: dt.date =
 
 
 def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered units, orders, revenue and freight per purchase month and English category."""
     marts = _marts(spark, source_dir)
     return analytics.monthly_category_sales(marts["fct_sales"], marts["dim_product"])
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered units, orders, revenue, shipping days, late units and review score."""
     core = _core(spark, source_dir)
     fact = facts.fct_product(core["order_items"], core["orders"])
     return analytics.seller_scorecard(fact, core["orders"], core["order_reviews"])
 
 
 def delivery_time_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state: delivered orders, mean and median delivery days, late orders."""
     return analytics.delivery_time_by_state(
         core_orders(spark, source_dir), core_customers(spark, source_dir)
     )
 
 
 def late_delivery_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of delivered units that arrived late per seller state and customer state."""
     core = _core(spark, source_dir)
     fact = facts.fct_product(core["order_items"], core["orders"])
     return analytics.late_delivery_by_route(fact, core["orders"], core["customers"], core["sellers"])
 
 
 def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment rows, orders, value and mean instalments per purchase month and type."""
     return analytics.payment_mix_by_month(
         core_order_payment(spark, source_dir), core_orders(spark, source_dir)
     )
 
 
 def review_score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, mean score and low-score share per English category of the order."""
     return analytics.review_score_by_category(
         core_order_reviews(spark, source_dir),
         core_order_items(spark, source_dir),
@@ -538,22 +568,26 @@ def review_score_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores per person and their segment label."""
     return analytics.customer_rfm_segments(fct_customers(spark, source_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active buyers of each first-purchase-month cohort by months since."""
     return analytics.monthly_cohort_retention(
         core_orders(spark, source_dir), core_customers(spark, source_dir)
     )
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling products of each English category."""
     return analytics.top_products_per_category(
         fct_product(spark, source_dir), dim_product(spark, source_dir)
     )
 
 
 def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean freight and price of delivered units per 250 km seller-to-customer band."""
     core = _core(spark, source_dir)
     lines = sales_lines(
         core["orders"], core["order_items"], core["customers"], core["order_payment"], core["order_reviews"]
@@ -564,10 +598,12 @@ def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per purchase date and status."""
     return analytics.order_status_daily(core_orders(spark, source_dir))
 
 
 def category_translation_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw category: products, whether it translates, and units sold."""
     return analytics.category_translation_coverage(
         read_extract(spark, source_dir, "raw_products"),
         read_extract(spark, source_dir, "category_translation"),
@@ -576,15 +612,18 @@ def category_translation_coverage(spark: SparkSession, source_dir: str) -> DataF
 
 
 def buyer_address_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People who bought from more than one address."""
     return analytics.buyer_address_changes(read_extract(spark, source_dir, "raw_customers"))
 
 
 def shared_review_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids filed for several orders and the order deduplication keeps."""
     raw = read_extract(spark, source_dir, "raw_order_reviews")
     return analytics.shared_review_audit(raw, core_models.core_order_reviews(raw))
 
 
 def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: charged (price plus freight) against paid, and whether they match."""
     return analytics.payment_reconciliation(
         core_orders(spark, source_dir),
         core_order_items(spark, source_dir),
@@ -593,19 +632,23 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def geolocation_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Geolocation points more than 300 km from their zip prefix mean point."""
     geo = core_geolocation(spark, source_dir)
     return analytics.geolocation_outliers(geo, dimensions.dim_geolocation(geo))
 
 
 def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zip prefix: city spellings before and after normalisation, and the usual one."""
     return analytics.city_spelling_variants(read_extract(spark, source_dir, "raw_geolocation"))
 
 
 def item_key_collision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Composite item keys shared by different (order, line) pairs."""
     return audits.item_key_collision_audit(read_extract(spark, source_dir, "raw_order_items"))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, nulls and exact distinct values of every column of every raw extract."""
     from martforge.sources.extracts import EXTRACTS, INVOICES
 
     names = list(EXTRACTS) + [INVOICES]
@@ -641,22 +684,26 @@ ITEM_KEY_COLLISION_AUDIT_SQL = audits.ITEM_KEY_COLLISION_AUDIT_SQL
 
 
 def approx_daily_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per purchase date (HyperLogLog++, 1% standard error)."""
     return approx.approx_daily_buyers(
         read_extract(spark, source_dir, "raw_orders"), read_extract(spark, source_dir, "raw_customers")
     )
 
 
 def approx_shipping_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of shipping days per customer state."""
     core = _core(spark, source_dir)
     fact = facts.fct_product(core["order_items"], core["orders"])
     return approx.approx_shipping_quantiles(fact, core["orders"], core["customers"])
 
 
 def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers holding at least 1% of all order lines, with their line counts."""
     return approx.top_sellers(read_extract(spark, source_dir, "raw_order_items"))
 
 
 def product_copurchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought together in at least three orders."""
     return baskets.product_copurchase_pairs(read_extract(spark, source_dir, "raw_order_items"))
 
 
@@ -674,6 +721,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order extract, quarantine bad rows and return the typed good rows."""
     from martforge.streaming import jobs
 
     sink, checkpoint = _stream_dirs(spark, "orders_ingest")
@@ -684,6 +732,7 @@ def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream reviews in any order and return the per-review winners from the keyed sink."""
     from martforge.streaming import jobs
     from martforge.streaming.sinks import read_keyed
 
@@ -693,6 +742,7 @@ def stream_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream order lines and return running delivered units and revenue per purchase date."""
     from martforge.streaming import jobs
     from martforge.streaming.sinks import read_keyed
 
@@ -709,6 +759,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream payments and return running count and total per order from the keyed sink."""
     from martforge.streaming import jobs
     from martforge.streaming.sinks import read_keyed
 
@@ -718,6 +769,7 @@ def stream_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_orders_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream orders and return hourly counts closed by a two-hour watermark."""
     from martforge.streaming import jobs
 
     sink, checkpoint = _stream_dirs(spark, "hourly_orders")
@@ -748,35 +800,42 @@ def _order_features(core: dict[str, DataFrame]) -> DataFrame:
 
 
 def review_low_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that a delivered order gets a mean review score of at most 2."""
     core = _core(spark, source_dir)
     return learning.review_low_score_model(_order_features(core), core["order_reviews"])
 
 
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted days from purchase to delivery from facts known at purchase."""
     core = _core(spark, source_dir)
     shipped = facts.fct_product(core["order_items"], core["orders"]).select("order_id").distinct()
     return learning.delivery_days_model(_order_features(core), shipped)
 
 
 def review_text_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted review score from the review's comment text."""
     return learning.review_text_score_model(core_order_reviews(spark, source_dir))
 
 
 def buyer_segments_kmeans(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """k-means segments of buyers by recency, frequency and spend, with centres."""
     core = _core(spark, source_dir)
     rfm = learning.buyer_rfm(core["orders"], core["customers"], core["order_payment"], AS_OF)
     return learning.buyer_segments_kmeans(rfm, k)
 
 
 def geolocation_zone_clusters(spark: SparkSession, source_dir: str, zones: int = 20) -> DataFrame:
+    """Delivery zones of geolocation points by k-means on the sphere."""
     return learning.geolocation_zone_clusters(core_geolocation(spark, source_dir), zones)
 
 
 def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, answers and days to answer per score and creation month."""
     return analytics.review_response_time(core_order_reviews(spark, source_dir))
 
 
 def seller_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: orders with its lines that were canceled or unavailable, and the share."""
     return analytics.seller_cancellation_rate(
         core_order_items(spark, source_dir), core_orders(spark, source_dir)
     )
@@ -787,6 +846,7 @@ SELLER_CANCELLATION_RATE_SQL = f"{WAREHOUSE_CTES_SQL} {analytics.SELLER_CANCELLA
 
 
 def payment_type_mix_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment rows, orders, value and mean instalments per customer state and type."""
     return analytics.payment_type_mix_by_state(
         core_order_payment(spark, source_dir),
         core_orders(spark, source_dir),
