@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import licenses, mixing, quality, secrets, urls
+from martforge.llm import leaks, licenses, mixing, quality, repeats, secrets, similar, templates, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_rules(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "recurring_share"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the words of any 20-word passage that stands earlier
+    in the corpus, as counts and a digest of what is kept."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"), F.size("removed").alias("n_passages")
+    )
+
+
+def similar_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: three quarters of their five-word
+    shingles in common, directly or through others."""
+    return similar.similar_documents(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold test items, with the share of each item they cover."""
+    return leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without lines that follow a template recurring across them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return templates.drop_recurring_lines(docs)
