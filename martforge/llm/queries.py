@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import leaks, licenses, mixing, quality, repeats, secrets, similar, templates, urls
+from martforge.llm import extraction, leaks, licenses, mixing, quality, repeats, secrets, similar, templates, urls
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,9 @@ def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without lines that follow a template recurring across them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return templates.drop_recurring_lines(docs)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every crawled page, with its length."""
+    found = extraction.extract_main_text(table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
