@@ -52,17 +52,18 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.transform(
         starts, lambda s, j: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, j + 1) - s, F.lit(WINDOW)))
     )
-    return df.withColumns(
-        {
-            "n_words": n.cast("long"),
-            "word_chars": F.aggregate(w, F.lit(0).cast("long"), lambda total, x: total + F.length(x)),
-            "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": F.coalesce(
-                F.aggregate(covered, F.lit(0).cast("long"), lambda total, x: total + x), F.lit(0)
-            ).cast("long"),
-        }
-    ).drop("_words", "_lines", "_windows", "_sorted", "_starts")
+    total = lambda numbers: F.aggregate(numbers, F.lit(0).cast("long"), lambda sum, x: sum + x)
+    found = {
+        "n_words": n.cast("long"),
+        "word_chars": total(F.transform(w, F.length)),
+        "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_repeat_words": F.coalesce(total(covered), F.lit(0).cast("long")),
+    }
+    # As a generated row, the figures are computed once: a filter on one of them
+    # is not rewritten into the word and window expressions it stems from.
+    row = F.inline(F.array(F.struct(*[c.alias(name) for name, c in found.items()])))
+    return df.select(*[c for c in docs.columns if c not in found], row)
 
 
 def recurring_line_share(
