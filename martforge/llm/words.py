@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 512 << 10  # larger arrays leave the processor's caches
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
 
@@ -34,7 +34,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=16)
 def powers(base: int, size: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``size``."""
     p = np.full(size, base, np.uint64)
@@ -50,6 +50,12 @@ def window_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base
     return (sums[ends] - sums[starts]) * powers(pow(base, -1, 1 << 64), size)[starts]
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])[: len(x)]]
+
+
 class Words:
     """The words of a block of texts: ``hashes`` of all, and ``first``, the index
     of each text's first word, with one more entry for the end."""
