@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from martforge.llm.graph import components
 from martforge.llm.storage import stored
-from martforge.llm.words import Words, blocks, list_array, mixed, window_hashes
+from martforge.llm.words import Words, blocks, distinct, list_array, mixed, window_hashes
 
 SHINGLE = 5
 PERCENT = 75
 FREQUENT = 30
+PASSES = 2
 SPARE = 16  # one frequent-token class for so many shingles
-BLOCK_SHINGLES = 1_000_000
+EXTENSION = 6  # prefixes are longer than needed by a shingle for so many
+BLOCK_SHINGLES = 4_000_000
 SHORT_BASE = 0xA0761D6478BD642F  # texts shorter than a shingle
 
 
@@ -33,7 +35,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
             own = words.hashes[a:b]
             sets.append(mixed(window_hashes(own, np.array([0]), np.array([b - a]), SHORT_BASE)))
         else:
-            sets.append(np.unique(rolled[a : max(a, b - size + 1)]))
+            sets.append(distinct(rolled[a : max(a, b - size + 1)]))
     return sets
 
 
@@ -61,9 +63,8 @@ def spare_classes(n: int) -> int:
 
 
 def prefixes(size: int, percent: int):
-    """The smallest hashes of each set: more than can be missing from a linked
-    set, and one more for each class of frequent tokens. A task sends equal sets
-    once."""
+    """The smallest hashes of each set: as many as can be missing from a linked
+    set, and an extension. A task sends equal sets once."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
@@ -75,7 +76,7 @@ def prefixes(size: int, percent: int):
                     sent.add(name)
                     names.append(name)
                     sizes.append(n)
-                    heads.append(shingles[: n - -(-n * percent // 100) + 1 + spare_classes(n)])
+                    heads.append(shingles[: n - -(-n * percent // 100) + 1 + n // EXTENSION])
             if names:
                 tokens = np.concatenate(heads).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -125,6 +126,25 @@ def signatures(percent: int):
     return batches
 
 
+def common_tokens(tokens: DataFrame, percent: int) -> DataFrame:
+    """``class``, ``n``, ``tokens`` and ``often`` (documents per token) for the
+    tokens that several classes send.
+
+    The extended prefixes of linked sets have at least as many tokens in common
+    as the smaller set's extension, and one more. Classes with fewer are left out.
+    """
+    by_token = Window.partitionBy("token")
+    least = F.floor(F.ceil(F.col("n") * percent / 100) / EXTENSION) + 1
+    return (
+        tokens.withColumns({"often": F.count("*").over(by_token), "low": F.min("class").over(by_token), "high": F.max("class").over(by_token)})
+        .filter("low < high")
+        .groupBy("class", "n")
+        .agg(F.collect_set(F.struct("token", "often")).alias("x"))
+        .filter(F.size("x") >= least)
+        .select("class", "n", F.col("x.token").alias("tokens"), F.col("x.often").alias("often"))
+    )
+
+
 def full_sets(size: int):
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks(source):
@@ -213,9 +233,10 @@ def similar_documents(
     their shingle sets is at least ``percent`` percent of the union.
 
     1. Equal sets are one class; only classes are compared.
-    2. Every class sends a prefix of its shingles in hash order. Those that
-       another class sends too become signatures: rare shingles alone, frequent
-       ones in pairs.
+    2. Every class sends a prefix of its shingles in hash order. Classes that
+       have too few of them in common with others can't link and are left out.
+       What the rest has in common becomes signatures: rare shingles alone,
+       frequent ones in pairs.
     3. Classes that share signatures form candidate groups, without writing out
        the pairs in them.
     4. The full sets of each group are compared exactly. Groups of more than
@@ -231,14 +252,9 @@ def similar_documents(
     members = stored(texts.mapInArrow(classes_of(shingle), f"id {kind}, key long, n_shingles long, class long"), "shingle-classes")
 
     sent = texts.select("text").mapInArrow(prefixes(shingle, percent), "class long, n long, tokens array<long>")
-    by_token = Window.partitionBy("token")
-    shared = (
-        sent.select("class", "n", F.explode("tokens").alias("token"))
-        .withColumns({"often": F.count("*").over(by_token), "low": F.min("class").over(by_token), "high": F.max("class").over(by_token)})
-        .filter("low < high")
-        .groupBy("class", "n")
-        .agg(F.collect_list("token").alias("tokens"), F.collect_list("often").alias("often"))
-    )
+    shared = common_tokens(sent.select("class", "n", F.explode("tokens").alias("token")), percent)
+    for _ in range(PASSES):  # classes that are out no longer make a token common
+        shared = common_tokens(stored(shared, "common-tokens").select("class", "n", F.explode("tokens").alias("token")), percent)
     by_signature = Window.partitionBy("signature")
     candidates = (
         shared.mapInArrow(signatures(percent), "class long, signatures array<long>")
