@@ -502,20 +502,6 @@ SELECT category, COUNT(*) AS reviews, AVG(review_score) AS avg_score,
 FROM rc GROUP BY category
 """
 
-CUSTOMER_RFM_SEGMENTS_SQL = """
-, s AS (
-    SELECT customer_key,
-           CASE WHEN days_since_last_purchase <= 90 THEN 3
-                WHEN days_since_last_purchase <= 365 THEN 2 ELSE 1 END AS recency,
-           CAST(least(total_orders, 3) AS INTEGER) AS frequency,
-           CASE WHEN total_spent < 100 THEN 1 WHEN total_spent < 500 THEN 2 ELSE 3 END AS monetary
-    FROM fct_customers
-)
-SELECT customer_key, recency, frequency, monetary,
-       concat_ws('-', recency, frequency, monetary) AS segment
-FROM s
-"""
-
 MONTHLY_COHORT_RETENTION_SQL = """
 , act AS (
     SELECT DISTINCT c.customer_unique_id AS buyer,

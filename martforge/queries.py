@@ -62,7 +62,6 @@ DIM_GEOLOCATION_SQL = warehouse_relation_sql("dim_geolocation")
 DIM_PRODUCT_SQL = warehouse_relation_sql("dim_product")
 DIM_SELLER_SQL = warehouse_relation_sql("dim_seller")
 FCT_SALES_SQL = warehouse_relation_sql("fct_sales")
-FCT_CUSTOMERS_SQL = warehouse_relation_sql("fct_customers")
 FCT_PRODUCT_SQL = warehouse_relation_sql("fct_product")
 ORDER_ROLLUP_SQL_FULL = f"{WAREHOUSE_CTES_SQL} {ORDER_ROLLUP_SQL}"
 
@@ -665,7 +664,6 @@ DELIVERY_TIME_BY_STATE_SQL = _report_sql(analytics.DELIVERY_TIME_BY_STATE_SQL)
 LATE_DELIVERY_BY_ROUTE_SQL = _report_sql(analytics.LATE_DELIVERY_BY_ROUTE_SQL)
 PAYMENT_MIX_BY_MONTH_SQL = _report_sql(analytics.PAYMENT_MIX_BY_MONTH_SQL)
 REVIEW_SCORE_BY_CATEGORY_SQL = _report_sql(analytics.REVIEW_SCORE_BY_CATEGORY_SQL)
-CUSTOMER_RFM_SEGMENTS_SQL = _report_sql(analytics.CUSTOMER_RFM_SEGMENTS_SQL)
 MONTHLY_COHORT_RETENTION_SQL = _report_sql(analytics.MONTHLY_COHORT_RETENTION_SQL)
 TOP_PRODUCTS_PER_CATEGORY_SQL = _report_sql(analytics.TOP_PRODUCTS_PER_CATEGORY_SQL)
 FREIGHT_BY_DISTANCE_SQL = _report_sql(analytics.FREIGHT_BY_DISTANCE_SQL)

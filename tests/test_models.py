@@ -22,7 +22,6 @@ MODELS = [
     ("dim_product", queries.DIM_PRODUCT_SQL),
     ("dim_seller", queries.DIM_SELLER_SQL),
     ("fct_sales", queries.FCT_SALES_SQL),
-    ("fct_customers", queries.FCT_CUSTOMERS_SQL),
     ("fct_product", queries.FCT_PRODUCT_SQL),
     ("order_rollup", queries.ORDER_ROLLUP_SQL_FULL),
 ]
@@ -33,7 +32,7 @@ def test_model_matches_reference_sql(spark, sf_small, same_rows, name, sql):
     same_rows(getattr(queries, name)(spark, sf_small), sql)
 
 
-@pytest.mark.parametrize("name,sql", [MODELS[1], MODELS[10], MODELS[16]], ids=["core_orders", "dim_date", "fct_product"])
+@pytest.mark.parametrize("name,sql", [MODELS[1], MODELS[10], MODELS[15]], ids=["core_orders", "dim_date", "fct_product"])
 def test_results_do_not_depend_on_session_time_zone(spark, sf_small, same_rows, name, sql):
     previous = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Bangkok")

@@ -25,7 +25,7 @@ AS_OF = dt.date(2023, 10, 1)
 def _copy_extracts(src: str) -> str:
     folder = tempfile.mkdtemp(prefix="extracts-")
     for name in EXTRACTS:
-        shutil.copy(os.path.join(src, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 

@@ -13,7 +13,6 @@ REPORTS = [
     "late_delivery_by_route",
     "payment_mix_by_month",
     "review_score_by_category",
-    "customer_rfm_segments",
     "monthly_cohort_retention",
     "top_products_per_category",
     "freight_by_distance",

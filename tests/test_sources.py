@@ -51,7 +51,7 @@ def test_csv_binds_by_header_and_keeps_text(spark):
 def test_ingest_reports_corrupt_and_missing_extracts(spark, sf_tiny):
     source = tempfile.mkdtemp(prefix="extracts-")
     for name in EXTRACTS:
-        shutil.copy(os.path.join(sf_tiny, f"{name}.parquet"), source)
+        shutil.copyfile(os.path.join(sf_tiny, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
     with open(os.path.join(source, "raw_sellers.parquet"), "wb") as fh:
         fh.write(b"not a parquet file")
     os.remove(os.path.join(source, "raw_geolocation.parquet"))
