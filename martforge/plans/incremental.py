@@ -22,7 +22,7 @@ def _with_month(fact: DataFrame) -> DataFrame:
 
 def store_sales_by_month(fact: DataFrame, path: str) -> None:
     """Write the sales fact whole, one folder per purchase month."""
-    _with_month(fact).repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    _with_month(fact).hint("rebalance", F.col(MONTH)).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def rewrite_sales_months(
@@ -36,14 +36,19 @@ def rewrite_sales_months(
 ) -> None:
     """Recompute the sales fact for the purchase months present in
     ``batch_orders`` from the full inputs (which include the batch) and replace
-    exactly those month partitions."""
+    exactly those month partitions.
+
+    A month that has no fact rows any more gets one row of nulls, which replaces
+    its old rows and which ``read_sales`` leaves out. Large months are written by
+    several tasks."""
     months = batch_orders.select(year_month("order_purchase_timestamp").alias(MONTH)).distinct()
     in_months = orders.withColumn(MONTH, year_month("order_purchase_timestamp")).join(
         months, MONTH, "left_semi"
     ).drop(MONTH)
     fresh = _with_month(fct_sales(in_months, items, customers, payments, reviews))
+    whole = months.join(fresh, MONTH, "left").select(*FCT_SALES_COLUMNS, MONTH)
     (
-        fresh.repartition(MONTH)
+        whole.hint("rebalance", F.col(MONTH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
@@ -52,4 +57,4 @@ def rewrite_sales_months(
 
 
 def read_sales(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FCT_SALES_COLUMNS)
+    return spark.read.parquet(path).filter("order_id is not null").select(*FCT_SALES_COLUMNS)

@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
     the checkpoint directory, with a warning.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="martforge-")
         warnings.warn(
