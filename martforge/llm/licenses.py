@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from martforge.llm.splitting import split_words
+
+GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+KELVIN_SIGN = "\u212a"
 GRAM = 2
 
 # Short phrases count where they stand word for word.
@@ -28,18 +31,22 @@ NOTICES = (
 
 
 def license_words(text: Column) -> Column:
-    """Words of a text with A-Z in lower case; punctuation separates words."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    """Words of a text in lower case; punctuation separates words.
+
+    The Kelvin sign is the only other character whose lower case is an ASCII
+    letter on its own; it must not turn into a ``k``.
+    """
+    return split_words(F.lower(F.replace(text, F.lit(KELVIN_SIGN), F.lit("\u00df"))), GAPS)
 
 
 def grams(df: DataFrame, *keep: str) -> DataFrame:
     """One row for each two-word gram of column ``words``: its hash, its
     position and the words themselves."""
-    at = F.explode(F.sequence(F.lit(0), F.size("words") - GRAM)).alias("at")
-    placed = df.filter(F.size("words") >= GRAM).select(*keep, "words", at)
-    pair = [F.get("words", F.col("at") + k) for k in range(GRAM)]
-    return placed.select(*keep, "at", F.xxhash64(*pair).alias("gram"), *[w.alias(f"w{k}") for k, w in enumerate(pair)])
+    shifted = [F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in range(GRAM)]
+    pair = [f"w{k}" for k in range(GRAM)]
+    placed = df.select(*keep, *shifted).select(*keep, F.posexplode(F.arrays_zip(*pair)).alias("at", "pair"))
+    whole = placed.filter(F.col(f"pair.w{GRAM - 1}").isNotNull()).select(*keep, "at", "pair.*")
+    return whole.withColumn("gram", F.xxhash64(*pair))
 
 
 def template_grams(spark: SparkSession, phrases, notices) -> DataFrame:
@@ -91,18 +98,15 @@ def scan_licenses(
     diagonals = hits.groupBy("id", "template", "label", "exact", "n_grams", (F.col("at") - F.col("t_at")).alias("diagonal")).agg(
         F.count_distinct("t_at").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
     )
-    found = diagonals.filter("exact and votes = n_grams").select(
-        "id", "label", "exact", F.col("diagonal").alias("first_word"), (F.col("last") + GRAM - 1).alias("last_word"), F.lit(1.0).alias("coverage")
-    )
+    enough = F.when(F.col("exact"), F.col("votes") == F.col("n_grams")).otherwise(F.col("votes") >= min_votes)
     along = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > slack).cast("int"), F.lit(0))
-    merged = (
-        diagonals.filter((~F.col("exact")) & (F.col("votes") >= min_votes))
-        .withColumn("apart", apart)
+    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
+    places = (
+        diagonals.filter(enough)
+        .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
         .withColumn("place", F.sum("apart").over(along))
         .groupBy("id", "template", "label", "exact", "n_grams", "place")
         .agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"))
         .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
-        .filter(F.col("coverage") >= min_coverage)
     )
-    return found.unionByName(merged.select(found.columns))
+    return places.filter(F.col("coverage") >= min_coverage).select("id", "label", "exact", "first_word", "last_word", "coverage")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import extraction, leaks, licenses, mixing, quality, repeats, secrets, similar, templates, urls
+from martforge.llm.splitting import split_words
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,7 +65,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.col("label")).alias("labels"),
         F.max("coverage").alias("score"),
     )
-    words = docs.select("doc_id", F.size(licenses.license_words(F.col("text"))).cast("long").alias("n_words"))
+    words = docs.select("doc_id", F.size(split_words(F.col("text"), licenses.GAPS)).cast("long").alias("n_words"))
     return words.join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
