@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.llm.splitting import split_words
 from martforge.llm.storage import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
 RANK_DIGITS = 3
 DIGIT_BITS = 12
 
@@ -85,7 +85,7 @@ def mix_sources(
         docs.select(
             F.col(id_col).alias("_id"),
             F.col(source).cast("string").alias("_source"),
-            F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+            F.size(split_words(F.col(text))).cast("long").alias("size"),
             liked.alias("_liked"),
         ),
         "document-sizes",

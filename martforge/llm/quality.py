@@ -6,18 +6,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.splitting import split_words
 from martforge.llm.storage import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 SALTS = 16
 
 
-def words_of(text: Column) -> Column:
-    """White-space separated words of a text; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-
-
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words`` to every row, without any shuffle.
@@ -29,7 +25,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    df = docs.withColumns({"_words": words_of(F.col(text)), "_lines": lines})
+    df = docs.withColumns({"_words": split_words(F.col(text)), "_lines": lines})
     w = F.col("_words")
     n = F.size(w)
     window_hash = lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WINDOW)])
@@ -56,7 +52,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     found = {
         "n_words": n.cast("long"),
         "word_chars": total(F.transform(w, F.length)),
-        "n_symbols": F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"),
+        "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(total(covered), F.lit(0).cast("long")),
     }

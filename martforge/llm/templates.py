@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.splitting import split_words
 from martforge.llm.storage import stored
 
 LEADING = 3
@@ -23,7 +24,7 @@ def line_leaves(docs: DataFrame, text: str, max_words: int) -> DataFrame:
         F.transform(lines, lambda x, i: F.struct(i.alias("line"), x.alias("words"))),
         lambda x: x["words"].rlike(r"[^\x20\x09-\x0D]"),
     )
-    tokens = F.regexp_extract_all("x.words", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    tokens = split_words(F.col("x.words"))
     general = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), F.lit(FIELD)).otherwise(w))
     return (
         docs.select(F.xxhash64(F.col(text)).alias("text_key"), F.explode(numbered).alias("x"))
