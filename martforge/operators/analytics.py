@@ -15,7 +15,6 @@ from martforge.functions import days_between, haversine_km, year_month
 from martforge.functions.text import fold_accents
 from martforge.operators.facts import NOT_PURCHASED, delivered_with_times
 from martforge.operators.rollups import order_review_scores
-from martforge.session import small_side
 
 
 def _late():
@@ -253,7 +252,7 @@ def freight_by_distance(
         .groupBy("_szip", "_czip")
         .agg(F.sum("_n").alias("_n"), F.sum("_price").alias("_price"), F.sum("_freight").alias("_freight"))
     )
-    points = small_side(
+    points = (
         dim_geolocation.select(
             F.col("geolocation_zip_code_prefix").alias("_zip"),
             F.col("avg_latitude").alias("_lat"),
@@ -291,7 +290,7 @@ def category_translation_coverage(
 ) -> DataFrame:
     """Per raw category name: products, whether a translation exists, and units
     sold (any status). Units are counted per product before the join."""
-    names = small_side(
+    names = (
         translation.select(F.col("product_category_name").alias("_name")).distinct()
     ).withColumn("_translated", F.lit(True))
     units = raw_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_units"))
@@ -370,7 +369,7 @@ def geolocation_outliers(
     geolocation: DataFrame, dim_geolocation: DataFrame, threshold_km: float = 300.0
 ) -> DataFrame:
     """Points more than ``threshold_km`` from their zip's mean point."""
-    centres = small_side(
+    centres = (
         dim_geolocation.select(
             F.col("geolocation_zip_code_prefix"),
             F.col("avg_latitude").alias("_lat"),

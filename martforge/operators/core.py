@@ -23,7 +23,6 @@ from martforge.functions import (
 from martforge.functions.numeric import to_int
 from martforge.operators.lazy import LazyTables
 from martforge.operators.relational import latest_per_key
-from martforge.session import small_side
 
 # Names under which the core relations are stored, with the extract each reads.
 CORE_TABLES = (
@@ -156,9 +155,8 @@ def core_product_category_translation(translation: DataFrame) -> DataFrame:
 
 def core_product(raw_products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with whole-number measures; a category without an exact
-    translation becomes null. The translation list is a small lookup, broadcast
-    after a size check."""
-    names = small_side(
+    translation becomes null."""
+    names = (
         translation.select(F.col("product_category_name").alias("_translated_name"))
     )
     joined = raw_products.join(

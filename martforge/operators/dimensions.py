@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import date_key, day_name, month_name, surrogate_key
-from martforge.session import small_side
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
 
 def dim_product(product: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with their (translated or null) category and its English name."""
-    english = small_side(
+    english = (
         translation.select(
             F.col("product_category_name").alias("_name"), "product_category_name_english"
         )

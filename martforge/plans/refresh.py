@@ -56,10 +56,6 @@ STAGE_SCHEMA = "stage string, status string, row_count bigint"
 MANIFEST_SCHEMA = "table_name string, run_date date, row_count bigint, path string, run_id string"
 
 
-class StoppedEarly(Exception):
-    """Raised inside a run when ``stop_after`` names the stage just finished."""
-
-
 @dataclass
 class StageResult:
     stage: str
@@ -152,6 +148,22 @@ class RefreshRun:
         failures = self.record(combined, *[s.name for s in SOFT_SUITES])
         return StageResult("soft_checks", "passed" if failures == 0 else "failed", failures)
 
+    def validate_all(self) -> None:
+        """Build every layer and record all suites, whatever the strict ones
+        find. The marts built for it are checked but not published."""
+        self.ingest()
+        self.build_core_layer()
+        self.build_mart_layer()
+        marts = self.warehouse.read(self.pending_marts)
+        runs = [
+            (SUITE_STAGING_ORDERS, self.warehouse.tables("staging")),
+            (SUITE_CORE, self.warehouse.tables("core")),
+            (SUITE_MARTS, marts),
+            *[(suite, marts) for suite in SOFT_SUITES],
+        ]
+        for suite, checked in runs:
+            append_history(run_suite(suite, checked), self.history_path, self.run_id)
+
     # ---- running the stages ---------------------------------------------------
 
     def run(self) -> list[StageResult]:

@@ -436,10 +436,10 @@ def raw_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_report(spark, ingest_extracts(warehouse, source_dir, "ingest"))
 
 
-def _stages(spark: SparkSession, source_dir: str):
+def _stages(spark: SparkSession, source_dir: str, **kw):
     from martforge.plans.refresh import RefreshRun
 
-    return RefreshRun(spark, source_dir, _fresh_root(spark), AS_OF)
+    return RefreshRun(spark, source_dir, _fresh_root(spark), AS_OF, **kw)
 
 
 def core_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -458,10 +458,14 @@ def core_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_layer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the eight mart tables from stored core relations into new folders,
-    run the strict mart suite on them, and publish them only if it passes."""
+    run the strict mart suite on them, and publish them only if it passes. No
+    mart is built, and no row returned, when the strict core suite fails."""
     run = _stages(spark, source_dir)
     run.ingest()
     run.build_core_layer()
+    core = run.check("core_checks", suites.SUITE_CORE, run.warehouse.tables("core"))
+    if core.status != "passed":
+        return spark.createDataFrame([], "table_name string, row_count bigint")
     run.build_mart_layer()
     verdict = run.check("mart_checks", suites.SUITE_MARTS, run.warehouse.read(run.pending_marts))
     if verdict.status == "passed":
@@ -490,9 +494,10 @@ def validation_history_append(spark: SparkSession, source_dir: str) -> DataFrame
     and return the run's history (the retry adds no rows)."""
     from martforge.plans.history import read_history
 
-    first = _run(spark, source_dir, run_id="r1")
-    second = _run(spark, source_dir, run_id="r1", root=first.root)
-    return read_history(spark, second.history_path, "r1")
+    run = _stages(spark, source_dir, run_id="r1")
+    run.validate_all()
+    run.validate_all()
+    return read_history(spark, run.history_path, "r1")
 
 
 def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -500,7 +505,8 @@ def validation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     from martforge.plans.history import read_history
     from martforge.plans.history import validation_summary as summarize
 
-    run = _run(spark, source_dir)
+    run = _stages(spark, source_dir)
+    run.validate_all()
     return summarize(read_history(spark, run.history_path, run.run_id))
 
 
@@ -767,12 +773,13 @@ def stream_payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_orders_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream orders and return hourly counts closed by a two-hour watermark."""
+    """Stream orders and return hourly counts without rows over two hours late."""
     from martforge.streaming import jobs
+    from martforge.streaming.sinks import read_keyed
 
     sink, checkpoint = _stream_dirs(spark, "hourly_orders")
     jobs.stream_hourly_orders(spark, extract_path(source_dir, "raw_orders"), sink, checkpoint)
-    return spark.read.schema("hour_start timestamp, orders bigint").parquet(sink)
+    return read_keyed(spark, sink, jobs.HOURLY_ORDER_COLUMNS)
 
 
 STREAM_ORDERS_INGEST_SQL = CORE_ORDERS_SQL

@@ -1,5 +1,5 @@
 """Session-level helpers: where jobs keep durable intermediate data, and the
-size check that guards every explicit broadcast."""
+settings they are designed for."""
 
 from __future__ import annotations
 
@@ -9,14 +9,9 @@ import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Explicit broadcasts are limited to lookup tables with at most this many rows
-# (zip-prefix centroids are bounded by the 5-digit zip domain, below this).
-BROADCAST_MAX_ROWS = 100_000
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for durable job data, taken from ``spark.checkpoint.dir``.
@@ -39,18 +34,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Return ``df`` marked for broadcast only when it has at most ``max_rows``
-    rows; otherwise return it unchanged so the join shuffles normally.
-
-    The check takes at most ``max_rows + 1`` one-column rows, scanning
-    partitions incrementally (a few first, more only if needed), so it stays
-    cheap even when the table has grown far beyond the bound.
-    """
-    n = len(df.select(F.lit(1).alias("_one")).take(max_rows + 1))
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def checkpointed(tables: Mapping[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
     """Materialise each table in the session's checkpoint folder and cut its
     lineage, so that several checks or readers do not recompute it. Up to

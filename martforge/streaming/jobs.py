@@ -50,6 +50,7 @@ REVIEW_COLUMNS = (
     "review_answer_timestamp",
 )
 DAILY_SALES_COLUMNS = ("order_date_key", "units", "revenue")
+HOURLY_ORDER_COLUMNS = ("hour_start", "orders")
 PAYMENT_TOTAL_COLUMNS = ("order_id", "payments", "total")
 
 TIME_COLUMNS = (
@@ -59,7 +60,7 @@ TIME_COLUMNS = (
     "order_delivered_customer_date",
     "order_estimated_delivery_date",
 )
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _drain(stream_writer, every: str | None = None):
@@ -259,8 +260,8 @@ def stream_hourly_orders(
     every: str | None = None,
 ):
     """Orders per purchase hour, dropping rows that arrive more than
-    ``lateness`` behind the latest purchase time seen. An hour is written once
-    the watermark passes its end (append mode, exactly-once file sink).
+    ``lateness`` behind the latest purchase time seen. Each micro-batch upserts
+    the hours it changed, so hours that are still open are counted too.
 
     Spark judges lateness against the watermark in force at the previous
     micro-batch, so a row is dropped once it is behind that watermark."""
@@ -273,9 +274,8 @@ def stream_hourly_orders(
         .select(F.col("window.start").alias("hour_start"), "orders")
     )
     return _drain(
-        hourly.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink_path)
+        hourly.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["hour_start"], buckets=8))
         .option("checkpointLocation", checkpoint_path),
         every,
     )

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from martforge import queries
 from martforge.plans.history import read_history
 from martforge.plans.refresh import STAGES, RefreshRun
 from martforge.plans.storage import Warehouse
@@ -71,6 +72,11 @@ def test_unknown_status_stops_at_staging_and_publishes_nothing(spark, sf_tiny):
     assert run.manifest().count() == 0
     assert Warehouse(spark, root).current("marts") == {}
 
+    # The stored history covers every suite all the same, once.
+    history = queries.validation_history_append(spark, source)
+    assert history.count() == 108
+    assert history.filter("suite = 'suite_staging_orders' and not success").count() == 1
+
 
 def test_unknown_product_fails_marts_and_keeps_previous_marts(spark, sf_tiny):
     source = _copy_extracts(sf_tiny)

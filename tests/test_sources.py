@@ -15,6 +15,7 @@ from martforge.sources.csv import read_csv_extract
 from martforge.sources.extracts import EXTRACTS
 from martforge.sources.staging import ingest_extracts
 from martforge.streaming import jobs
+from martforge.streaming.sinks import read_keyed
 
 
 def test_csv_binds_by_header_and_keeps_text(spark):
@@ -95,8 +96,9 @@ def test_watermark_drops_rows_later_than_the_lateness(spark):
     sink, ckpt = os.path.join(work, "sink"), os.path.join(work, "ckpt")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     jobs.stream_hourly_orders(spark, src, sink, ckpt, lateness="2 hours", max_files_per_trigger=1)
-    got = {r.hour_start.replace(tzinfo=None): r.orders for r in spark.read.parquet(sink).collect()}
+    got = {r.hour_start.replace(tzinfo=None): r.orders for r in read_keyed(spark, sink).collect()}
     assert got[dt.datetime(2023, 1, 1, 10)] == 2
     assert got[dt.datetime(2023, 1, 1, 11)] == 1
     assert got[dt.datetime(2023, 1, 1, 15)] == 2
+    assert got[dt.datetime(2023, 1, 1, 20)] == 1  # still open
     assert dt.datetime(2023, 1, 1, 9) not in got

@@ -9,6 +9,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from martforge import queries
 from martforge.streaming import jobs
 from martforge.streaming.sinks import read_keyed
@@ -77,11 +79,13 @@ def test_orders_ingest_quarantines_bad_rows(spark, sf_small, same_rows):
     os.makedirs(src)
     good = pq.read_table(os.path.join(sf_small, "raw_orders.parquet"))
     pq.write_table(good, os.path.join(src, "part-000.parquet"))
-    # Made-up bad rows for the test: unknown status, a time that does not parse, no id.
+    # Made-up bad rows for the test: unknown status, a time that does not parse, no id,
+    # a time with a line break behind it.
     rows = [
         ("x1", "c1", "lost", "2023-01-01 10:00:00", None, None, None, "2023-01-10 00:00:00"),
         ("x2", "c2", "delivered", "2023-02-30 10:00:00", None, None, None, "2023-03-10 00:00:00"),
         (None, "c3", "shipped", "2023-01-01 10:00:00", None, None, None, "2023-01-10 00:00:00"),
+        ("x4", "c4", "shipped", "2023-01-01 10:00:00\n", None, None, None, "2023-01-10 00:00:00"),
     ]
     bad = pa.Table.from_pylist([dict(zip(good.column_names, r)) for r in rows], schema=good.schema)
     pq.write_table(bad, os.path.join(src, "part-001.parquet"))
@@ -89,12 +93,15 @@ def test_orders_ingest_quarantines_bad_rows(spark, sf_small, same_rows):
     jobs.stream_orders_ingest(spark, src, sink, quarantine, ckpt, max_files_per_trigger=1)
     same_rows(spark.read.parquet(sink).drop("_batch_id"), queries.CORE_ORDERS_SQL)
     reasons = {r.order_id: r.reason for r in spark.read.parquet(quarantine).collect()}
-    assert set(reasons) == {"x1", "x2", None}
+    assert set(reasons) == {"x1", "x2", "x4", None}
     assert "order_status" in reasons["x1"] and "purchase" in reasons["x2"]
 
 
-def test_hourly_watermark_counts_are_exact_for_closed_hours(spark, sf_small):
+def test_hourly_counts_cover_every_order_in_time(spark, sf_small):
     out = queries.stream_hourly_orders_watermark(spark, sf_small)
     cols, rows = rows_of_spark(out)
     assert cols == ["hour_start", "orders"]
-    assert sum(n for (_, n), c in rows.items() for _ in range(c)) > 0
+    orders = spark.read.parquet(os.path.join(sf_small, "raw_orders.parquet"))
+    timed = orders.filter("order_purchase_timestamp is not null")
+    want = timed.groupBy(F.substring("order_purchase_timestamp", 1, 13).alias("hour")).count().collect()
+    assert sorted(n for (_, n), c in rows.items() for _ in range(c)) == sorted(r["count"] for r in want)
