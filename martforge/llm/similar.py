@@ -7,7 +7,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.graph import components
@@ -17,7 +17,6 @@ from martforge.llm.words import Words, blocks, distinct, list_array, mixed, wind
 SHINGLE = 5
 PERCENT = 75
 FREQUENT = 30
-PASSES = 2
 SPARE = 16  # one frequent-token class for so many shingles
 EXTENSION = 6  # prefixes are longer than needed by a shingle for so many
 BLOCK_SHINGLES = 4_000_000
@@ -62,9 +61,14 @@ def spare_classes(n: int) -> int:
     return (1 << (n.bit_length() - 1)) // SPARE
 
 
+def prefix_size(n: int, percent: int) -> int:
+    """How many shingles of a set of n can be missing from a linked set, one
+    more, and the extension."""
+    return n - -(-n * percent // 100) + 1 + n // EXTENSION
+
+
 def prefixes(size: int, percent: int):
-    """The smallest hashes of each set: as many as can be missing from a linked
-    set, and an extension. A task sends equal sets once."""
+    """The smallest hashes of each set. A task sends equal sets once."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
@@ -76,7 +80,7 @@ def prefixes(size: int, percent: int):
                     sent.add(name)
                     names.append(name)
                     sizes.append(n)
-                    heads.append(shingles[: n - -(-n * percent // 100) + 1 + n // EXTENSION])
+                    heads.append(shingles[: prefix_size(n, percent)])
             if names:
                 tokens = np.concatenate(heads).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -110,13 +114,17 @@ def signatures_of(tokens: np.ndarray, often: np.ndarray, n: int, percent: int) -
 
 
 def signatures(percent: int):
+    """Signatures of the rarest tokens of each set. Tokens of one set only are
+    rarer than all others; they match nothing, but take their part of the prefix."""
+
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in source:
             names, keys = [], []
             for name, n, tokens, often in zip(*(rows.column(c) for c in ("class", "n", "tokens", "often"))):
-                hashes, first = np.unique(tokens.values.to_numpy().view(np.uint64), return_index=True)
+                hashes, times, n = tokens.values.to_numpy().view(np.uint64), often.values.to_numpy(), n.as_py()
+                rarest = np.lexsort((hashes, times))[: prefix_size(n, percent) - (n - len(hashes))]
                 names.append(name.as_py())
-                keys.append(signatures_of(hashes, often.values.to_numpy()[first], n.as_py(), percent))
+                keys.append(signatures_of(hashes[rarest], times[rarest], n, percent))
             if names:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names, pa.int64()), list_array(np.concatenate(keys).view(np.int64), np.array([len(k) for k in keys]), pa.int64())],
@@ -126,15 +134,11 @@ def signatures(percent: int):
     return batches
 
 
-def common_tokens(tokens: DataFrame, percent: int) -> DataFrame:
-    """``class``, ``n``, ``tokens`` and ``often`` (documents per token) for the
-    tokens that several classes send.
-
-    The extended prefixes of linked sets have at least as many tokens in common
-    as the smaller set's extension, and one more. Classes with fewer are left out.
-    """
+def common_tokens(tokens: DataFrame, least: Column) -> DataFrame:
+    """``class``, ``n``, ``tokens`` and ``often`` (classes per token) for the
+    tokens that several classes have. Classes with fewer than ``least`` of them
+    are left out."""
     by_token = Window.partitionBy("token")
-    least = F.floor(F.ceil(F.col("n") * percent / 100) / EXTENSION) + 1
     return (
         tokens.withColumns({"often": F.count("*").over(by_token), "low": F.min("class").over(by_token), "high": F.max("class").over(by_token)})
         .filter("low < high")
@@ -150,9 +154,9 @@ def full_sets(size: int):
         for rows in blocks(source):
             sets = shingle_sets(rows.column("text"), size)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("class"), rows.column("group"),
+                [rows.column("class"), pa.array([len(s) for s in sets], pa.int64()),
                  list_array(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]), pa.int64())],
-                names=["class", "group", "shingles"],
+                names=["class", "n", "shingles"],
             )
 
     return batches
@@ -235,11 +239,13 @@ def similar_documents(
     1. Equal sets are one class; only classes are compared.
     2. Every class sends a prefix of its shingles in hash order. Classes that
        have too few of them in common with others can't link and are left out.
-       What the rest has in common becomes signatures: rare shingles alone,
-       frequent ones in pairs.
-    3. Classes that share signatures form candidate groups, without writing out
+    3. Of the rest the full sets are written. A class can only link when others
+       have ``percent`` percent of its shingles, so texts that merely quote
+       passages drop out here. The rarest shingles of those that remain become
+       signatures: rare ones alone, frequent ones in pairs.
+    4. Classes that share signatures form candidate groups, without writing out
        the pairs in them.
-    4. The full sets of each group are compared exactly. Groups of more than
+    5. The full sets of each group are compared exactly. Groups of more than
        ``block_shingles`` shingles are cut into blocks, and each pair of blocks
        is a task of its own.
 
@@ -252,9 +258,22 @@ def similar_documents(
     members = stored(texts.mapInArrow(classes_of(shingle), f"id {kind}, key long, n_shingles long, class long"), "shingle-classes")
 
     sent = texts.select("text").mapInArrow(prefixes(shingle, percent), "class long, n long, tokens array<long>")
-    shared = common_tokens(sent.select("class", "n", F.explode("tokens").alias("token")), percent)
-    for _ in range(PASSES):  # classes that are out no longer make a token common
-        shared = common_tokens(stored(shared, "common-tokens").select("class", "n", F.explode("tokens").alias("token")), percent)
+    tokens_of = lambda df, tokens: df.select("class", "n", F.explode(tokens).alias("token"))
+    smallest = F.ceil(F.col("n") * percent / 100)  # set that can link
+    in_prefix = F.floor(smallest / EXTENSION) + 1
+    shared = common_tokens(tokens_of(sent, "tokens"), in_prefix)
+
+    one = members.groupBy("class").agg(F.min(F.struct("id", "key")).alias("x"))
+    chosen = shared.select("class").join(one, "class").select(F.col("x.id").alias("_id"), F.col("x.key").alias("_key"), "class")
+    full = stored(
+        texts.join(chosen, texts["id"].eqNullSafe(chosen["_id"]) & (texts["key"] == chosen["_key"]))
+        .select("text", "class")
+        .mapInArrow(full_sets(shingle), "class long, n long, shingles array<long>"),
+        "shingle-sets",
+    )
+    shared = common_tokens(tokens_of(full, "shingles"), smallest)
+    # Once more: classes that are out no longer make a shingle common.
+    shared = common_tokens(tokens_of(stored(shared, "common-shingles"), "tokens"), smallest)
     by_signature = Window.partitionBy("signature")
     candidates = (
         shared.mapInArrow(signatures(percent), "class long, signatures array<long>")
@@ -263,21 +282,10 @@ def similar_documents(
         .filter("a > b")
         .select("a", "b")
     )
-    groups = components(candidates)
-
-    one = members.groupBy("class").agg(F.min(F.struct("id", "key")).alias("x"), F.first("n_shingles").alias("n"))
-    chosen = stored(
-        groups.join(one, groups["node"] == one["class"]).select(
-            F.col("x.id").alias("_id"), F.col("x.key").alias("_key"), "class", F.col("label").alias("group"), "n"
-        ),
-        "candidates",
-    )
-    blocks_of = chosen.groupBy("group").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+    groups = components(candidates).select(F.col("node").alias("class"), F.col("label").alias("group"))
+    blocks_of = full.select("class", "n").join(groups, "class").groupBy("group").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     sets = (
-        texts.join(chosen, texts["id"].eqNullSafe(chosen["_id"]) & (texts["key"] == chosen["_key"]))
-        .select("text", "class", "group")
-        .mapInArrow(full_sets(shingle), "class long, group long, shingles array<long>")
-        .join(blocks_of, "group")
+        full.join(groups.join(blocks_of, "group"), "class")
         .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "class", "shingles")
