@@ -56,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martforge")
     sub = parser.add_subparsers(dest="command", required=True)
     refresh = sub.add_parser("refresh", help="run the gated daily rebuild")
-    refresh.add_argument("--source", required=True, help="folder of <extract>.parquet")
+    refresh.add_argument("--source", required=True, help="folder of <extract>.parquet or <extract>.csv")
+    refresh.add_argument("--format", default="parquet", choices=("parquet", "csv"), help="format of the extracts")
     refresh.add_argument("--root", required=True, help="warehouse root on shared storage")
     refresh.add_argument("--as-of", default=dt.date.today().isoformat())
     refresh.add_argument("--run-id", default=None)
@@ -84,6 +85,7 @@ def main(argv: list[str] | None = None) -> int:
             dt.date.fromisoformat(args.as_of),
             run_id=args.run_id,
             stop_after=args.stop_after,
+            source_format=args.format,
         )
         results = run.run()
         for r in results:

@@ -24,6 +24,7 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ from martforge.operators.suites import (
 )
 from martforge.plans.history import append_history, read_history
 from martforge.plans.storage import StoredTable, Warehouse
+from martforge.sources.extracts import READERS
 from martforge.sources.staging import ingest_extracts
 
 STAGES = (
@@ -80,6 +82,7 @@ class RefreshRun:
     as_of: dt.date
     run_id: str | None = None
     stop_after: str | None = None
+    source_format: str = "parquet"  # or "csv"
     results: list[StageResult] = field(default_factory=list)
     pending_marts: dict[str, StoredTable] = field(default_factory=dict)
 
@@ -99,7 +102,7 @@ class RefreshRun:
     # ---- stages (each usable on its own) --------------------------------------
 
     def ingest(self) -> StageResult:
-        loaded = ingest_extracts(self.warehouse, self.source_dir, self.run_id)
+        loaded = ingest_extracts(self.warehouse, self.source_dir, self.run_id, reader=READERS[self.source_format])
         ok = all(r.status == "loaded" for r in loaded)
         rows = sum(r.row_count or 0 for r in loaded)
         return StageResult("ingest", "passed" if ok else "failed", rows)
@@ -211,7 +214,9 @@ class RefreshRun:
         """The manifest rows this run wrote (empty when nothing was published)."""
         try:
             df = self.spark.read.parquet(self.manifest_path)
-        except Exception:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], "table_name string, run_date date, row_count bigint")
         return df.filter(F.col("run_id") == self.run_id).select("table_name", "run_date", "row_count")
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +77,9 @@ class Warehouse:
     def _entries(self) -> DataFrame:
         try:
             return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
-        except Exception:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], CATALOG_SCHEMA)
 
     def current(self, layer: str) -> dict[str, StoredTable]:

@@ -10,9 +10,10 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from martforge.plans.refresh import RefreshRun
 from martforge.plans.storage import Warehouse
-from martforge.sources.csv import read_csv_extract
-from martforge.sources.extracts import EXTRACTS
+from martforge.sources.csv import read_csv_extract, write_csv_extract
+from martforge.sources.extracts import EXTRACTS, read_extract
 from martforge.sources.staging import ingest_extracts
 from martforge.streaming import jobs
 from martforge.streaming.sinks import read_keyed
@@ -67,6 +68,21 @@ def test_ingest_reports_corrupt_and_missing_extracts(spark, sf_tiny):
     assert results["raw_orders"].row_count == orders.num_rows
 
 
+def test_refresh_loads_csv_extracts(spark, sf_tiny):
+    source, root = tempfile.mkdtemp(prefix="csv-"), tempfile.mkdtemp(prefix="wh-")
+    for name in EXTRACTS:
+        write_csv_extract(read_extract(spark, sf_tiny, name), f"{source}/{name}.csv")
+    run = RefreshRun(spark, source, root, dt.date(2023, 10, 1), stop_after="staging_checks", source_format="csv")
+    assert [r.status for r in run.run()] == ["passed", "passed"]
+    staged = Warehouse(spark, root).tables("staging")
+    for name in EXTRACTS:
+        given = read_extract(spark, sf_tiny, name)
+        assert staged[name].dtypes == given.dtypes
+        assert staged[name].count() == given.count()
+        if name != "raw_order_reviews":  # its comments hold texts that CSV reads as missing
+            assert staged[name].exceptAll(given).isEmpty()
+
+
 def test_watermark_drops_rows_later_than_the_lateness(spark):
     src = tempfile.mkdtemp(prefix="hourly-src-")
     work = tempfile.mkdtemp(prefix="hourly-work-")
