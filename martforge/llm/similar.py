@@ -194,6 +194,7 @@ def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     def expand(i: int) -> None:
         mine = code[first[i] : first[i + 1]]
         shared = np.bincount(np.concatenate([where[starts[c] : ends[c]] for c in mine]), minlength=n)
+        shared[i] = sizes[i]  # with the shingles that no other set has
         linked = np.flatnonzero(shared * 100 >= percent * (sizes[i] + sizes - shared))
         old = np.unique(label[linked])
         if len(old) > 1:
@@ -208,7 +209,7 @@ def link_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             alone &= label != label[i]
     largest = np.bincount(label).argmax()
     for i in np.flatnonzero(alive & ~done):
-        if label[i] != largest:
+        if label[i] != label[largest]:
             expand(i)
     return label
 

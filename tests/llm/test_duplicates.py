@@ -10,7 +10,7 @@ import numpy as np
 from martforge.llm.extraction import main_text, minimum_cut
 from martforge.llm.leaks import find_leaks, tiles
 from martforge.llm.repeats import remove_repeats
-from martforge.llm.similar import similar_documents
+from martforge.llm.similar import link_groups, similar_documents
 from martforge.llm.templates import drop_recurring_lines
 from tests.llm.conftest import prose
 
@@ -75,6 +75,15 @@ def test_similar_components(spark, odd_texts):
         ]
 
 
+def test_sets_with_own_shingles_link_to_the_largest_group():
+    common = list(range(1, 85))
+    grown = common + list(range(100, 116))  # 16 shingles that no other set has
+    wide = common[4:] + list(range(200, 212))
+    sets = [np.array(sorted(s), np.uint64) for s in (wide, common, grown, [x for x in wide if x != 5])]
+    for order in ([0, 1, 2, 3], [2, 0, 3, 1], [3, 2, 1, 0]):
+        assert len(set(link_groups([sets[k] for k in order], 75))) == 1
+
+
 def test_leaks_found_in_any_order(spark, odd_texts):
     rng = random.Random(9)
     items = [prose(rng, 40, 5000) for _ in range(5)] + [None, "", "too short"]
