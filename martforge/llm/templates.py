@@ -55,7 +55,6 @@ def drop_recurring_lines(
     docs: DataFrame,
     text: str = "text",
     min_documents: int = 10,
-    min_share: float = 0.001,
     max_words: int = 25,
     min_constant: float = 0.5,
 ) -> DataFrame:
@@ -65,17 +64,15 @@ def drop_recurring_lines(
     Lines of up to ``max_words`` words go down a tree of fixed depth (token
     count, then leading tokens). Where many documents meet in a leaf, tokens
     that vary become fields and the others make the leaf's template. A template
-    recurs when its lines stand in at least ``min_documents`` different texts
-    and ``min_share`` of all; exact copies count once. All its lines are dropped.
+    recurs when its lines stand in at least ``min_documents`` different texts,
+    however large the corpus; exact copies count once. All its lines are dropped.
     Longer lines are prose and stay.
 
     Null texts stay null; a text of which all lines recur becomes empty. Ids
     don't matter, so null or repeated ones change nothing.
     """
     lines = stored(line_leaves(docs, text, max_words), "short-lines")
-    n_texts = docs.select(F.xxhash64(F.col(text)).alias("k")).distinct().count()
-    least = max(min_documents, n_texts * min_share)
-    different = lambda df: df.select("leaf", "text_key").distinct().groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= least)
+    different = lambda df: df.select("leaf", "text_key").distinct().groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= min_documents)
     busy = stored(different(lines).select("leaf"), "busy-leaves")
     gathered = stored(lines.join(busy, "leaf", "left_semi"), "gathered-lines")
     follows = F.forall(F.arrays_zip("tokens", "template"), lambda x: x["template"].isNull() | (x["template"] == x["tokens"]))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from martforge.llm.extraction import main_text, minimum_cut
 from martforge.llm.leaks import find_leaks, tiles
@@ -113,6 +114,13 @@ def test_recurring_templates_are_dropped(spark):
     assert all("posted" not in got[i] and "last" not in got[i] for i in range(20))
 
 
+def test_templates_recur_alike_in_large_corpora(spark):
+    own = F.translate(F.hex(F.xxhash64("id")), "0123456789", "ghijklmnop")
+    notice = F.when(F.col("id") < 12, "\nall rights are reserved").otherwise("")
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(own, notice).alias("text"))
+    assert drop_recurring_lines(docs).filter("dropped_lines = 1").count() == 12
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies on this site.</div><article><h1>A &amp; B</h1><p>First   line<br>goes on.
