@@ -12,8 +12,8 @@ LEADING = 3
 FIELD = "<*>"
 
 
-def line_leaves(docs: DataFrame, text: str, max_words: int) -> DataFrame:
-    """Short lines with their place in the tree: one row for each line with
+def line_leaves(docs: DataFrame, text: str) -> DataFrame:
+    """Lines with their place in the tree: one row for each line with
     ``text_key``, ``line`` (number in the text), ``tokens`` and ``leaf``.
 
     The tree has a fixed depth: a line goes down by its number of tokens, then
@@ -29,7 +29,6 @@ def line_leaves(docs: DataFrame, text: str, max_words: int) -> DataFrame:
     return (
         docs.select(F.xxhash64(F.col(text)).alias("text_key"), F.explode(numbered).alias("x"))
         .select("text_key", "x.line", tokens.alias("words"))
-        .filter(F.size("words") <= max_words)
         .select("text_key", "line", general.alias("tokens"))
         .withColumn("leaf", F.xxhash64(F.size("tokens"), *[F.get("tokens", F.lit(k)) for k in range(LEADING)]))
     )
@@ -55,23 +54,21 @@ def drop_recurring_lines(
     docs: DataFrame,
     text: str = "text",
     min_documents: int = 10,
-    max_words: int = 25,
     min_constant: float = 0.5,
 ) -> DataFrame:
     """``docs`` with the lines removed that recur across documents, and
     ``dropped_lines``, their number in each row.
 
-    Lines of up to ``max_words`` words go down a tree of fixed depth (token
+    Lines go down a tree of fixed depth (token
     count, then leading tokens). Where many documents meet in a leaf, tokens
     that vary become fields and the others make the leaf's template. A template
     recurs when its lines stand in at least ``min_documents`` different texts,
     however large the corpus; exact copies count once. All its lines are dropped.
-    Longer lines are prose and stay.
 
     Null texts stay null; a text of which all lines recur becomes empty. Ids
     don't matter, so null or repeated ones change nothing.
     """
-    lines = stored(line_leaves(docs, text, max_words), "short-lines")
+    lines = stored(line_leaves(docs, text), "lines")
     different = lambda df: df.select("leaf", "text_key").distinct().groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= min_documents)
     busy = stored(different(lines).select("leaf"), "busy-leaves")
     gathered = stored(lines.join(busy, "leaf", "left_semi"), "gathered-lines")

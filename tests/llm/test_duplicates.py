@@ -121,6 +121,13 @@ def test_templates_recur_alike_in_large_corpora(spark):
     assert drop_recurring_lines(docs).filter("dropped_lines = 1").count() == 12
 
 
+def test_long_recurring_lines_are_dropped(spark):
+    letters = "abcdefghijklmnopqrst"
+    notice = " ".join(f"{a}{b}" for a in letters[:6] for b in letters[:10])
+    got = drop_recurring_lines(documents(spark, [f"{x}\n{notice}" for x in letters])).collect()
+    assert sorted(r["text"] for r in got) == list(letters)
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies on this site.</div><article><h1>A &amp; B</h1><p>First   line<br>goes on.
