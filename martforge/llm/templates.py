@@ -34,20 +34,32 @@ def line_leaves(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def leaf_templates(lines: DataFrame, min_constant: float) -> DataFrame:
-    """``leaf`` and ``template``: the token that most lines of the leaf have at a
-    position, or null where they vary. Leaves whose lines agree in less than
-    ``min_constant`` of the positions have no template."""
-    tokens = lines.select("leaf", F.posexplode("tokens").alias("at", "token")).groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
-    positions = tokens.groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("all"))
-    constant = F.when((F.col("top.n") * 2 > F.col("all")) & (F.col("top.token") != FIELD), F.col("top.token"))
-    return (
-        positions.withColumn("constant", constant)
-        .groupBy("leaf")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "constant"))).alias("positions"), F.count("constant").alias("n"))
-        .filter(F.col("n") >= F.size("positions") * min_constant)
-        .select("leaf", F.col("positions.constant").alias("template"))
+def line_templates(lines: DataFrame, min_constant: float) -> DataFrame:
+    """``same`` (hash of a line's tokens) and ``templates``, the hashes of the
+    templates that such lines follow.
+
+    One is the line itself. The other keeps only the tokens that most lines of
+    the leaf have at their positions, for more than half of the positions after
+    the leading ones; the rest are fields. Lines of one template share its
+    constant tokens, which are more frequent than the varying ones, so they keep
+    the same. Templates of which less than ``min_constant`` are words without
+    digits don't count.
+    """
+    forms = stored(lines.groupBy("leaf", "same").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n")), "line-forms")
+    placed = forms.select("leaf", "same", "n", F.posexplode("tokens").alias("at", "token")).filter(F.col("at") >= LEADING)
+    often = placed.groupBy("leaf", "at", "token").agg(F.sum("n").alias("often"))
+    order = F.struct((-F.col("often")).alias("rank"), (F.col("token") == FIELD).alias("field"), "at", "token")
+    ranked = (
+        placed.drop("n").join(often, ["leaf", "at", "token"])
+        .groupBy(F.col("same").alias("_same"))
+        .agg(F.sort_array(F.collect_list(order)).alias("ranked"))
+        .select("_same", F.slice("ranked", 1, F.floor(F.size("ranked") / 2).cast("int") + 1).alias("kept"))
     )
+    constant = lambda tokens: F.size(F.filter(tokens, lambda x: x != FIELD)) >= F.size(tokens) * min_constant
+    fixed = F.concat(F.slice("tokens", 1, LEADING), F.col("kept.token"))
+    frame = F.xxhash64("leaf", F.sort_array(F.transform("kept", lambda x: F.struct(x["at"], x["token"]))))
+    templates = F.array(F.when(constant(F.col("tokens")), F.col("same")), F.when(constant(fixed), frame))
+    return forms.join(ranked, forms["same"] == ranked["_same"], "left").select("same", F.array_compact(templates).alias("templates"))
 
 
 def drop_recurring_lines(
@@ -60,8 +72,9 @@ def drop_recurring_lines(
     ``dropped_lines``, their number in each row.
 
     Lines go down a tree of fixed depth (token
-    count, then leading tokens). Where many documents meet in a leaf, tokens
-    that vary become fields and the others make the leaf's template. A template
+    count, then leading tokens). Where many documents meet in a leaf, each line
+    there is a template, and so are the tokens that lines agree on in most
+    positions, with fields for those that vary. A leaf can hold many. A template
     recurs when its lines stand in at least ``min_documents`` different texts,
     however large the corpus; exact copies count once. All its lines are dropped.
 
@@ -69,13 +82,15 @@ def drop_recurring_lines(
     don't matter, so null or repeated ones change nothing.
     """
     lines = stored(line_leaves(docs, text), "lines")
-    different = lambda df: df.select("leaf", "text_key").distinct().groupBy("leaf").agg(F.count("*").alias("texts")).filter(F.col("texts") >= min_documents)
-    busy = stored(different(lines).select("leaf"), "busy-leaves")
-    gathered = stored(lines.join(busy, "leaf", "left_semi"), "gathered-lines")
-    follows = F.forall(F.arrays_zip("tokens", "template"), lambda x: x["template"].isNull() | (x["template"] == x["tokens"]))
-    matched = stored(gathered.join(leaf_templates(gathered, min_constant), "leaf").filter(follows).select("leaf", "text_key", "line"), "template-lines")
+    different = lambda df, key: (
+        df.select(key, "text_key").distinct().groupBy(key).agg(F.count("*").alias("texts")).filter(F.col("texts") >= min_documents).select(key)
+    )
+    busy = stored(different(lines, "leaf"), "busy-leaves")
+    gathered = stored(lines.join(busy, "leaf", "left_semi").withColumn("same", F.xxhash64("tokens")), "gathered-lines")
+    followed = gathered.select("same", "text_key", "line").join(line_templates(gathered, min_constant), "same")
+    matched = stored(followed.select("text_key", "line", F.explode("templates").alias("template")), "template-lines")
     dropped = (
-        matched.join(different(matched), "leaf", "left_semi")
+        matched.join(different(matched, "template"), "template", "left_semi")
         .groupBy("text_key")
         .agg(F.collect_set("line").alias("_dropped"))
     )

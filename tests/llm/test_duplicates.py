@@ -128,6 +128,18 @@ def test_long_recurring_lines_are_dropped(spark):
     assert sorted(r["text"] for r in got) == list(letters)
 
 
+def test_lines_that_begin_alike_have_templates_of_their_own(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    word = lambda i, k: letters[i % 26] + letters[i // 26] + letters[k]
+    begin = lambda end: f"see also the {end}"
+    rare = [begin("terms of use here")] * 12 + [begin(f"page that {word(i, 0)} wrote") for i in range(12)]
+    other = [begin(" ".join(word(i, k) for k in range(4))) for i in range(60)]
+    short = [begin(word(i, 5)) for i in range(30)]
+    texts = [f"{word(i, 9)}\n{line}" for i, line in enumerate(rare + other + short)]
+    got = {r["doc_id"] for r in drop_recurring_lines(documents(spark, texts)).filter("dropped_lines > 0").collect()}
+    assert got == set(range(len(rare)))
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies on this site.</div><article><h1>A &amp; B</h1><p>First   line<br>goes on.
