@@ -12,6 +12,7 @@ from martforge.llm.storage import stored
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 SALTS = 16
+FIGURES = 25
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -68,27 +69,30 @@ def recurring_line_share(
     text: str,
     source: str,
     min_documents: int,
-    min_share: float,
-    max_line_words: int,
 ) -> DataFrame:
     """``_id``, ``_text`` (hash) and ``recurring_share``: the share of a
     document's words in lines that recur across its source.
 
     Lines are compared by the hash of their lower-case text with digits made
     equal and white space squeezed. A line recurs when it stands in at least
-    ``min_documents`` different texts of the source and in ``min_share`` of
-    them; exact copies of one text count once. Lines of more than
-    ``max_line_words`` words are content, not page furniture, and never recur.
+    ``min_documents`` different texts of the source, whatever the size of the
+    source and the length of the line; exact copies of one text count once.
+    Rows of more than ``FIGURES`` words that are mostly numbers differ by their
+    numbers, so they only recur word for word.
     """
-    body = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), "[0-9]+", "0")
-    squeezed = F.split(F.regexp_replace(body, r"[\x20\x09\x0B-\x0D]+", " "), "\n")
+    body = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09\x0B-\x0D]+", " ")
+    trimmed = F.filter(F.transform(F.split(body, "\n"), lambda line: F.trim(line)), lambda line: line != "")
     measured = F.transform(
-        squeezed,
+        trimmed,
         lambda line: F.struct(
-            F.xxhash64(F.trim(line)).alias("line"), F.size(F.split(F.trim(line), " ")).alias("words"), F.trim(line).alias("t")
+            line.alias("t"), F.regexp_replace(line, "[0-9]+", "0").alias("alike"), F.size(F.split(line, " ")).alias("words")
         ),
     )
-    kept = F.transform(F.filter(measured, lambda x: x["t"] != ""), lambda x: F.struct(x["line"].alias("line"), x["words"].alias("words")))
+    numbers = lambda x: F.length(x["alike"]) - F.length(F.translate(x["alike"], "0", ""))
+    figures = lambda x: (x["words"] > FIGURES) & (numbers(x) * 2 > x["words"])
+    kept = F.transform(
+        measured, lambda x: F.struct(F.xxhash64(F.when(figures(x), x["t"]).otherwise(x["alike"])).alias("line"), x["words"].alias("words"))
+    )
     lines = stored(
         docs.select(
             F.col(id_col).alias("_id"),
@@ -98,16 +102,12 @@ def recurring_line_share(
         ).select("_id", "_text", "_source", "x.line", "x.words"),
         "document-lines",
     )
-    texts = lines.select("_source", "_text").distinct().groupBy("_source").agg(F.count("*").alias("_texts"))
     recurring = (
-        lines.filter(F.col("words") <= max_line_words)
-        .select("_source", "line", "_text")
+        lines.select("_source", "line", "_text")
         .distinct()
         .groupBy("_source", "line")
         .agg(F.count("*").alias("n"))
         .filter(F.col("n") >= min_documents)
-        .join(texts, "_source")
-        .filter(F.col("n") >= F.col("_texts") * min_share)
         .select("_source", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.lit(True).alias("_hit"))
     )
     return (
@@ -126,8 +126,6 @@ def quality_rules(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     min_documents: int = 10,
-    min_share: float = 0.005,
-    max_line_words: int = 25,
     max_recurring_share: float = 0.8,
 ) -> DataFrame:
     """Judge every document: text statistics, ``recurring_share``,
@@ -142,9 +140,7 @@ def quality_rules(
     their text like any other; null sources form one source. Columns of the
     input named like the added ones are replaced, others are kept.
     """
-    share = recurring_line_share(
-        docs, id_col, text, source, min_documents, min_share, max_line_words
-    ).withColumnsRenamed({"_id": "_share_id", "_text": "_share_text", "recurring_share": "_share"})
+    share = recurring_line_share(docs, id_col, text, source, min_documents).withColumnsRenamed({"_id": "_share_id", "_text": "_share_text", "recurring_share": "_share"})
     judged = text_statistics(docs, text).withColumn("_text", F.xxhash64(F.col(text)))
     joined = judged.join(
         share,

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.llm.licenses import scan_licenses
 from martforge.llm.mixing import mix_sources
@@ -49,6 +50,15 @@ def test_quality_rejects_documents_of_recurring_lines(spark):
     assert sorted(r["doc_id"] for r in got) == list(range(30, 40))
 
 
+def test_recurring_lines_count_alike_in_large_sources_and_at_any_length(spark):
+    # Made-up pages: 12 hold little but one long notice, in a source of 4,000 others.
+    notice = " ".join("abcdefghijklmnopqrstuvwxyz"[k % 26] * (1 + k // 26) for k in range(40))
+    page = F.when(F.col("id") < 12, F.concat(F.lit(f"{notice}\n"), F.hex(F.xxhash64("id"))))
+    own = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(30)), lambda k: F.translate(F.hex(F.xxhash64("id", k)), "0123456789", "ghijklmnop")), " ")
+    docs = spark.range(4_012).select(F.col("id").alias("doc_id"), F.coalesce(page, own).alias("text"), F.lit("x").alias("source"))
+    assert sorted(r["doc_id"] for r in quality_rules(docs).filter("not kept").collect()) == list(range(12))
+
+
 def test_license_phrases_and_notices(spark, odd_texts):
     grant = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
