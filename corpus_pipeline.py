@@ -18,13 +18,14 @@ from martforge.llm.templates import drop_recurring_lines
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules(docs).filter("kept").select(docs.columns)
+    """Documents that pass the quality rules. Near copies count once here and in
+    the line stage, so that the n-gram Jaccard join can keep one of them."""
+    return quality_rules(docs, copies_once=True).filter("kept").select(docs.columns)
 
 
 def line_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that follow a recurring template."""
-    changed = drop_recurring_lines(docs)
+    changed = drop_recurring_lines(docs, copies_once=True)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -69,6 +69,7 @@ def recurring_line_share(
     text: str,
     source: str,
     min_documents: int,
+    copies_above: float | None = None,
 ) -> DataFrame:
     """``_id``, ``_text`` (hash) and ``recurring_share``: the share of a
     document's words in lines that recur across its source.
@@ -79,6 +80,9 @@ def recurring_line_share(
     source and the length of the line; exact copies of one text count once.
     Rows of more than ``FIGURES`` words that are mostly numbers differ by their
     numbers, so they only recur word for word.
+
+    With ``copies_above``, texts with a larger share than that are taken as near
+    copies: those with the same smallest recurring line count once.
     """
     body = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09\x0B-\x0D]+", " ")
     trimmed = F.filter(F.transform(F.split(body, "\n"), lambda line: F.trim(line)), lambda line: line != "")
@@ -102,20 +106,24 @@ def recurring_line_share(
         ).select("_id", "_text", "_source", "x.line", "x.words"),
         "document-lines",
     )
-    recurring = (
-        lines.select("_source", "line", "_text")
-        .distinct()
-        .groupBy("_source", "line")
-        .agg(F.count("*").alias("n"))
-        .filter(F.col("n") >= min_documents)
-        .select("_source", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.lit(True).alias("_hit"))
-    )
-    return (
-        lines.withColumn("_salt", F.pmod("_text", F.lit(SALTS)).cast("int"))
-        .join(recurring, ["_source", "line", "_salt"], "left")
-        .groupBy("_id", "_text")
-        .agg((F.sum(F.when(F.col("_hit"), F.col("words")).otherwise(0)) / F.sum("words")).alias("recurring_share"))
-    )
+    def marked(counted: DataFrame) -> DataFrame:
+        recurring = (
+            counted.select("_source", "line", "_text")
+            .distinct()
+            .groupBy("_source", "line")
+            .agg(F.count("*").alias("n"))
+            .filter(F.col("n") >= min_documents)
+            .select("_source", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), F.lit(True).alias("_hit"))
+        )
+        return lines.withColumn("_salt", F.pmod("_text", F.lit(SALTS)).cast("int")).join(recurring, ["_source", "line", "_salt"], "left")
+
+    share = F.sum(F.when(F.col("_hit"), F.col("words")).otherwise(0)) / F.sum("words")
+    found = marked(lines)
+    if copies_above is not None:
+        copies = found.groupBy("_text").agg(share.alias("share"), F.min(F.when(F.col("_hit"), F.col("line"))).alias("_copy"))
+        copies = copies.filter(F.col("share") > copies_above).select("_text", "_copy")
+        found = marked(lines.join(copies, "_text", "left").withColumn("_text", F.coalesce("_copy", "_text")))
+    return found.groupBy("_id", "_text").agg(share.alias("recurring_share"))
 
 
 def quality_rules(
@@ -127,6 +135,7 @@ def quality_rules(
     max_repeat_percent: int = 30,
     min_documents: int = 10,
     max_recurring_share: float = 0.8,
+    copies_once: bool = False,
 ) -> DataFrame:
     """Judge every document: text statistics, ``recurring_share``,
     ``base_failed`` and ``kept``.
@@ -134,13 +143,14 @@ def quality_rules(
     A document fails the base rules when it has fewer than ``min_words`` words
     or more than ``max_repeat_percent`` percent of them repeat. It is also
     rejected when, after removing lines that recur across its source, less than
-    ``1 - max_recurring_share`` of its words are left.
+    ``1 - max_recurring_share`` of its words are left. With ``copies_once``, near
+    copies count as one text there, so a group of them isn't rejected as a whole.
 
     Null texts have no words and fail; null ids and repeated rows are judged by
     their text like any other; null sources form one source. Columns of the
     input named like the added ones are replaced, others are kept.
     """
-    share = recurring_line_share(docs, id_col, text, source, min_documents).withColumnsRenamed({"_id": "_share_id", "_text": "_share_text", "recurring_share": "_share"})
+    share = recurring_line_share(docs, id_col, text, source, min_documents, max_recurring_share if copies_once else None).withColumnsRenamed({"_id": "_share_id", "_text": "_share_text", "recurring_share": "_share"})
     judged = text_statistics(docs, text).withColumn("_text", F.xxhash64(F.col(text)))
     joined = judged.join(
         share,

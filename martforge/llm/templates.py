@@ -10,6 +10,7 @@ from martforge.llm.storage import stored
 
 LEADING = 3
 FIELD = "<*>"
+COPY = 0.8  # share of recurring lines from which on a text is a near copy
 
 
 def line_leaves(docs: DataFrame, text: str) -> DataFrame:
@@ -62,11 +63,27 @@ def line_templates(lines: DataFrame, min_constant: float) -> DataFrame:
     return forms.join(ranked, forms["same"] == ranked["_same"], "left").select("same", F.array_compact(templates).alias("templates"))
 
 
+def count_copies_once(lines: DataFrame, matched: DataFrame, recurring: DataFrame) -> DataFrame:
+    """``matched`` with one ``text_key`` for near copies: texts with more than
+    ``COPY`` of their words in recurring lines and the same smallest template."""
+    hits = matched.join(recurring, "template", "left_semi").groupBy("text_key", "line").agg(F.min("template").alias("copy"))
+    words = lines.select("text_key", "line", F.size("tokens").alias("words")).distinct()
+    copies = (
+        words.join(hits, ["text_key", "line"], "left")
+        .groupBy("text_key")
+        .agg(F.min("copy").alias("copy"), F.sum("words").alias("all"), F.sum(F.when(F.col("copy").isNotNull(), F.col("words"))).alias("hit"))
+        .filter(F.col("hit") > F.col("all") * COPY)
+        .select("text_key", "copy")
+    )
+    return matched.join(copies, "text_key", "left").withColumn("text_key", F.coalesce("copy", "text_key"))
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     text: str = "text",
     min_documents: int = 10,
     min_constant: float = 0.5,
+    copies_once: bool = False,
 ) -> DataFrame:
     """``docs`` with the lines removed that recur across documents, and
     ``dropped_lines``, their number in each row.
@@ -78,6 +95,10 @@ def drop_recurring_lines(
     recurs when its lines stand in at least ``min_documents`` different texts,
     however large the corpus; exact copies count once. All its lines are dropped.
 
+    With ``copies_once``, texts that consist almost only of recurring lines are
+    taken as near copies: those with the same smallest template count once, so a
+    group of them keeps its text.
+
     Null texts stay null; a text of which all lines recur becomes empty. Ids
     don't matter, so null or repeated ones change nothing.
     """
@@ -89,8 +110,9 @@ def drop_recurring_lines(
     gathered = stored(lines.join(busy, "leaf", "left_semi").withColumn("same", F.xxhash64("tokens")), "gathered-lines")
     followed = gathered.select("same", "text_key", "line").join(line_templates(gathered, min_constant), "same")
     matched = stored(followed.select("text_key", "line", F.explode("templates").alias("template")), "template-lines")
+    counted = count_copies_once(lines, matched, different(matched, "template")) if copies_once else matched
     dropped = (
-        matched.join(different(matched, "template"), "template", "left_semi")
+        matched.join(different(counted, "template"), "template", "left_semi")
         .groupBy("text_key")
         .agg(F.collect_set("line").alias("_dropped"))
     )

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import line_stage, quality_stage
 from martforge.llm.licenses import scan_licenses
 from martforge.llm.mixing import mix_sources
 from martforge.llm.quality import quality_rules
@@ -59,6 +60,21 @@ def test_recurring_lines_count_alike_in_large_sources_and_at_any_length(spark):
     assert sorted(r["doc_id"] for r in quality_rules(docs).filter("not kept").collect()) == list(range(12))
 
 
+def test_near_copies_keep_their_text_until_one_is_chosen(spark):
+    # Made-up pages: 60 near copies, each with one line missing and one of its own, and 30 pages with a common notice.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    name = lambda i: letters[i % 26] + letters[i // 26]
+    story = [" ".join(f"{x}{y}" for y in letters[:8]) for x in letters[:20]]
+    copies = ["\n".join([*story[: i % 20], *story[i % 20 + 1 :], f"sent by {name(i)}"]) for i in range(60)]
+    pages = ["\n".join(["all rights are reserved", " ".join(f"{name(i)}{x}{y}" for x in letters[:5] for y in letters[:8])]) for i in range(30)]
+    docs = documents(spark, copies + pages).withColumns({"source": F.lit("x"), "n_chars": F.length("text")})
+    kept = line_stage(spark, quality_stage(spark, docs, ""), "")
+    got = {r["doc_id"]: r["text"] for r in kept.collect()}
+    assert len(got) == 90
+    assert all(got[i] == copies[i] for i in range(60))
+    assert all("reserved" not in got[i] for i in range(60, 90))
+
+
 def test_license_phrases_and_notices(spark, odd_texts):
     grant = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
