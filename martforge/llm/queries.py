@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import extraction, leaks, licenses, mixing, quality, repeats, secrets, similar, templates, urls
+from martforge.llm import extraction, leaks, licenses, minmax, mixing, phrases, quality, repeats, secrets, similar, templates, urls
 from martforge.llm.splitting import split_words
 
 
@@ -110,3 +110,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every crawled page, with its length."""
     found = extraction.extract_main_text(table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def minmax_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with four fifths of their four-word shingles in
+    common, and the one document of each group to keep."""
+    return minmax.near_duplicates(table(spark, folder, "documents"))
