@@ -85,9 +85,10 @@ def near_duplicates(
     ``percent`` percent of the union. ``component_id`` is the smallest id that
     links lead to, and ``kept`` marks the document that has it.
 
-    Equal sets are one class. Each band key points its classes to the smallest
-    of them, so a common key costs one row for each class that has it and no
-    pairs are written out. The classes that keys connect form a group, in which
+    Equal sets are one class. Each band key points its classes to the one that
+    meets most others in all its bands, so a common key costs one row for each
+    class and no pairs are written out; most keys of a group of copies name the
+    same few classes. The classes that keys connect form a group, in which
     full sets are compared; groups of more than ``group_shingles`` shingles are
     cut into blocks, and each pair of blocks is a task of its own.
 
@@ -101,8 +102,10 @@ def near_duplicates(
 
     sent = stored(texts.select("text").mapInArrow(bands_of(shingle, bands, band), "class long, keys array<long>"), "band-keys")
     in_band = sent.select(F.col("class").alias("a"), F.explode("keys").alias("band"))
-    shared = in_band.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last")
-    candidates = in_band.join(shared.select("band", "b"), "band").filter("a > b").select("a", "b").distinct()
+    shared = in_band.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count("*").alias("size")).filter("low < high")
+    met = stored(in_band.join(shared.select("band", "size"), "band"), "shared-bands")
+    hubs = met.join(met.groupBy("a").agg(F.sum("size").alias("meets")), "a").groupBy("band").agg(F.max(F.struct("meets", "a"))["a"].alias("b"))
+    candidates = met.join(hubs, "band").filter("a != b").select("a", "b").distinct()
     groups = components(candidates).select(F.col("node").alias("class"), F.col("label").alias("group"))
 
     one = members.groupBy("class").agg(F.min(F.struct("id", "key")).alias("x"))
