@@ -21,7 +21,7 @@ TILE = 1 << 15  # words
 MIN_LENGTH = 12
 DENSE = 32  # shorter periods are compared at every word, longer ones at boundaries
 NEAR = 8  # words compared around a boundary before whole stretches are
-CELLS = 1 << 20  # comparisons held in memory at once
+CELLS = 1 << 18  # comparisons held in memory at once
 
 
 def agreeing(words: np.ndarray, a: np.ndarray, b: np.ndarray, step: int, limit: np.ndarray) -> np.ndarray:
@@ -258,7 +258,7 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "text", t
     spread = found.filter("words is not null").repartition("id", "key", "start", "least")
     pieces = found.filter("words is null").unionByName(spread.mapInArrow(solved_tiles, schema(kind)))
     runs = stored(stitched(pieces.select("id", "key", "period", "start", "stop")), "runs")
-    runs = runs.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "runs")
+    runs = runs.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "runs").hint("merge")
     listed = "array<struct<start: long, length: long, period: long>>"
     return (
         texts.join(runs, texts["id"].eqNullSafe(runs["_id"]) & (texts["key"] == runs["_key"]), "left")
