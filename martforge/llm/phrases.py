@@ -27,11 +27,11 @@ PERCENT = 50  # a phrase that a longer one explains to this part is left out
 TOP = 2000
 NO_LANGUAGE = "und"
 
-SEGMENT = 1 << 20  # bytes of text hashed at once
-PAIRS = 2_000_000  # pairs counted at once
+SEGMENT = 1 << 19  # bytes of text hashed at once
+PAIRS = 1 << 19  # pairs counted at once
 RANKED = 8192
 SIDE = 1024  # ranks along each side of a tile
-DENSE = SIDE * SIDE // 32  # pairs that make a tile dense
+DENSE = SIDE * SIDE // 64  # pairs that make a tile dense
 SLOT_BITS = 27
 
 IS_BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\x0b\x0c\r"])
