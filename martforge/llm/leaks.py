@@ -159,7 +159,11 @@ def find_leaks(
         .mapInArrow(seeds_of(seed), f"item {item_kind}, item_words array<long>, seeds array<long>"),
         "items",
     )
-    item_seeds = items.select("item", "item_words", F.explode(F.array_distinct("seeds")).alias("seed"))
+    item_seeds = (
+        items.select("item", F.size("item_words").alias("n"), F.explode("seeds").alias("seed"))
+        .groupBy("item", "n", "seed")
+        .agg(F.count("*").alias("places"))
+    )
     shared = spark.sparkContext.broadcast(seed_filter(item_seeds, FILTER_BITS))
     hits = stored(
         docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.col(text).cast("string").alias("text"))
@@ -169,9 +173,9 @@ def find_leaks(
     )
     pairs = (
         hits.select("id", "key", F.explode("seeds").alias("seed"))
-        .join(item_seeds.withColumn("n", F.size("item_words")).drop("item_words"), "seed")
+        .join(item_seeds, "seed")
         .groupBy("id", "key", "item", "n")
-        .agg(F.count("*").alias("common"))
+        .agg(F.sum("places").alias("common"))
         .filter(F.col("common") * seed >= F.col("n") * min_coverage)
         .select(F.col("id").alias("_id"), F.col("key").alias("_key"), F.col("item").alias("_item"))
     )

@@ -96,9 +96,11 @@ def scan_licenses(
     texts = docs.select(F.col(id_col).alias("id"), license_words(F.col(text)).alias("words"))
     hits = grams(texts, "id").join(templates, "gram").filter("w0 = t0 and w1 = t1")
     diagonals = hits.groupBy("id", "template", "label", "exact", "n_grams", (F.col("at") - F.col("t_at")).alias("diagonal")).agg(
-        F.count_distinct("t_at").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
+        F.collect_set("t_at").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")
     )
-    enough = F.when(F.col("exact"), F.col("votes") == F.col("n_grams")).otherwise(F.col("votes") >= min_votes)
+    votes = F.size("places")
+    enough = F.when(F.col("exact"), votes == F.col("n_grams")).otherwise(votes >= min_votes)
+    found = F.size(F.array_distinct(F.flatten(F.collect_list("places"))))  # each place in a template counts once
     along = Window.partitionBy("id", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > slack)
     places = (
@@ -106,7 +108,7 @@ def scan_licenses(
         .withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
         .withColumn("place", F.sum("apart").over(along))
         .groupBy("id", "template", "label", "exact", "n_grams", "place")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"))
-        .withColumn("coverage", F.least(F.lit(1.0), F.col("votes") / F.col("n_grams")))
+        .agg(found.alias("votes"), F.min("first").alias("first_word"), (F.max("last") + GRAM - 1).alias("last_word"))
+        .withColumn("coverage", F.col("votes") / F.col("n_grams"))
     )
     return places.filter(F.col("coverage") >= min_coverage).select("id", "label", "exact", "first_word", "last_word", "coverage")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm import extraction, leaks, licenses, minmax, mixing, phrases, quality, repeats, secrets, similar, templates, urls
-from martforge.llm.splitting import split_words
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,11 +52,11 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices of every document, with where they stand."""
-    docs = table(spark, folder, "documents")
-    places = licenses.scan_licenses(docs).withColumnRenamed("id", "doc_id")
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("text").alias("key"))
+    places = licenses.scan_licenses(docs, id_col="key").withColumnRenamed("id", "key")
     exact = lambda c: F.when(F.col("exact"), F.col(c))
     joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
-    found = places.groupBy("doc_id").agg(
+    found = places.groupBy("key").agg(
         F.count(exact("label")).alias("n_base"),
         F.min(exact("first_word")).cast("long").alias("first_word"),
         F.max(exact("first_word")).cast("long").alias("last_word"),
@@ -65,8 +64,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.col("label")).alias("labels"),
         F.max("coverage").alias("score"),
     )
-    words = docs.select("doc_id", F.size(split_words(F.col("text"), licenses.GAPS)).cast("long").alias("n_words"))
-    return words.join(found, "doc_id", "left").select(
+    words = docs.select("doc_id", "key", F.size(licenses.license_words(F.col("text"))).cast("long").alias("n_words"))
+    return words.join(found, "key", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
