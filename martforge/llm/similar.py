@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.graph import components
-from martforge.llm.storage import stored
+from martforge.llm.storage import listing, remove_listed, stored
 from martforge.llm.words import Words, blocks, distinct, list_array, mixed, window_hashes
 
 SHINGLE = 5
@@ -258,41 +258,44 @@ def similar_documents(
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text)).alias("key"), F.col(text).cast("string").alias("text"))
     members = stored(texts.mapInArrow(classes_of(shingle), f"id {kind}, key long, n_shingles long, class long"), "shingle-classes")
 
-    sent = texts.select("text").mapInArrow(prefixes(shingle, percent), "class long, n long, tokens array<long>")
-    tokens_of = lambda df, tokens: df.select("class", "n", F.explode(tokens).alias("token"))
-    smallest = F.ceil(F.col("n") * percent / 100)  # set that can link
-    in_prefix = F.floor(smallest / EXTENSION) + 1
-    shared = common_tokens(tokens_of(sent, "tokens"), in_prefix)
-
-    one = members.groupBy("class").agg(F.min(F.struct("id", "key")).alias("x"))
-    chosen = shared.select("class").join(one, "class").select(F.col("x.id").alias("_id"), F.col("x.key").alias("_key"), "class")
-    full = stored(
-        texts.join(chosen, texts["id"].eqNullSafe(chosen["_id"]) & (texts["key"] == chosen["_key"]))
-        .select("text", "class")
-        .mapInArrow(full_sets(shingle), "class long, n long, shingles array<long>"),
-        "shingle-sets",
-    )
-    shared = common_tokens(tokens_of(full, "shingles"), smallest)
-    # Once more: classes that are out no longer make a shingle common.
-    shared = common_tokens(tokens_of(stored(shared, "common-shingles"), "tokens"), smallest)
-    by_signature = Window.partitionBy("signature")
-    candidates = (
-        shared.mapInArrow(signatures(percent), "class long, signatures array<long>")
-        .select(F.col("class").alias("a"), F.explode("signatures").alias("signature"))
-        .withColumn("b", F.min("a").over(by_signature))
-        .filter("a > b")
-        .select("a", "b")
-    )
-    groups = components(candidates).select(F.col("node").alias("class"), F.col("label").alias("group"))
-    blocks_of = full.select("class", "n").join(groups, "class").groupBy("group").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
-    sets = (
-        full.join(groups.join(blocks_of, "group"), "class")
-        .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "class", "shingles")
-    )
-    links = sets.groupBy("group", "i", "j").applyInArrow(links_within(percent), "a long, b long")
+    work: list[str] = []  # tables that only the links need
+    with listing(work):
+        sent = texts.select("text").mapInArrow(prefixes(shingle, percent), "class long, n long, tokens array<long>")
+        tokens_of = lambda df, tokens: df.select("class", "n", F.explode(tokens).alias("token"))
+        smallest = F.ceil(F.col("n") * percent / 100)  # set that can link
+        in_prefix = F.floor(smallest / EXTENSION) + 1
+        shared = common_tokens(tokens_of(sent, "tokens"), in_prefix)
+
+        one = members.groupBy("class").agg(F.min(F.struct("id", "key")).alias("x"))
+        chosen = shared.select("class").join(one, "class").select(F.col("x.id").alias("_id"), F.col("x.key").alias("_key"), "class")
+        full = stored(
+            texts.join(chosen, texts["id"].eqNullSafe(chosen["_id"]) & (texts["key"] == chosen["_key"]))
+            .select("text", "class")
+            .mapInArrow(full_sets(shingle), "class long, n long, shingles array<long>"),
+            "shingle-sets",
+        )
+        shared = common_tokens(tokens_of(full, "shingles"), smallest)
+        # Once more: classes that are out no longer make a shingle common.
+        shared = common_tokens(tokens_of(stored(shared, "common-shingles"), "tokens"), smallest)
+        by_signature = Window.partitionBy("signature")
+        candidates = (
+            shared.mapInArrow(signatures(percent), "class long, signatures array<long>")
+            .select(F.col("class").alias("a"), F.explode("signatures").alias("signature"))
+            .withColumn("b", F.min("a").over(by_signature))
+            .filter("a > b")
+            .select("a", "b")
+        )
+        groups = components(candidates).select(F.col("node").alias("class"), F.col("label").alias("group"))
+        blocks_of = full.select("class", "n").join(groups, "class").groupBy("group").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
+        sets = (
+            full.join(groups.join(blocks_of, "group"), "class")
+            .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "class", "shingles")
+        )
+        links = sets.groupBy("group", "i", "j").applyInArrow(links_within(percent), "a long, b long")
     linked = components(links)
+    remove_listed(docs.sparkSession, work)
 
     labelled = members.join(linked, members["class"] == linked["node"], "left").select(
         "id", "n_shingles", F.coalesce("label", "class").alias("label")
