@@ -2,18 +2,19 @@
 
 Each report aggregates before it joins wherever the result allows, so hot keys
 (a seller with a tenth of all lines, best-selling products) reach joins as a
-few pre-counted rows, and dimension lookups with a bounded size are broadcast
-only after a size check.
+few pre-counted rows. Spark chooses broadcasts from size statistics.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import days_between, haversine_km, year_month
 from martforge.functions.text import fold_accents
-from martforge.operators.facts import NOT_PURCHASED, delivered_with_times
+from martforge.operators.facts import DELIVERED, NOT_PURCHASED, delivered_with_times
 from martforge.operators.rollups import order_review_scores
 
 
@@ -233,8 +234,7 @@ def freight_by_distance(
     distance between the seller's and the customer's zip mean points.
 
     Units are reduced to one row per (seller zip, customer zip) before any
-    distance is computed; zip centroids are bounded by the zip-prefix domain
-    and broadcast after a size check.
+    distance is computed.
     """
     with_customer_zip = lines.select("customer_id", "seller_id", "price", "freight_value").join(
         customers.select("customer_id", F.col("customer_zip_code_prefix").alias("_czip")),
@@ -277,6 +277,90 @@ def freight_by_distance(
     )
 
 
+def freight_share_by_category(
+    lines: DataFrame, customers: DataFrame, sellers: DataFrame, dim_geolocation: DataFrame, dim_product: DataFrame
+) -> DataFrame:
+    """Freight over price per English category and 250 km band, the ratio of the
+    sums. Units are summed by both zips and category before distances are taken."""
+    category = dim_product.select("product_id", F.col("product_category_name_english").alias("category"))
+    sums = lambda units, price, freight: (
+        F.sum(units).alias("units"), F.sum(price).alias("revenue"), F.sum(freight).alias("freight")
+    )
+    by_zips = (
+        lines.select("customer_id", "seller_id", "product_id", "price", "freight_value")
+        .join(customers.select("customer_id", F.col("customer_zip_code_prefix").alias("_czip")), "customer_id")
+        .groupBy("seller_id", "product_id", "_czip")
+        .agg(*sums(F.lit(1), "price", "freight_value"))
+        .join(category, "product_id", "left")
+        .join(sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_szip")), "seller_id")
+        .groupBy("_szip", "_czip", "category")
+        .agg(*sums("units", "revenue", "freight"))
+    )
+    point = lambda side: dim_geolocation.select(
+        F.col("geolocation_zip_code_prefix").alias(f"_{side}zip"),
+        F.col("avg_latitude").alias(f"_{side}lat"),
+        F.col("avg_longitude").alias(f"_{side}lng"),
+    )
+    distance = haversine_km(F.col("_slat"), F.col("_slng"), F.col("_clat"), F.col("_clng"))
+    return (
+        by_zips.join(point("s"), "_szip")
+        .join(point("c"), "_czip")
+        .groupBy("category", (F.floor(distance / 250) * 250).cast("int").alias("band_km"))
+        .agg(*sums("units", "revenue", "freight"))
+        .select(
+            "category",
+            "band_km",
+            "units",
+            F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+            F.col("freight").cast("decimal(20,2)").alias("freight"),
+            F.when(F.col("revenue") != 0, F.col("freight").cast("double") / F.col("revenue").cast("double")).alias("freight_share"),
+        )
+    )
+
+
+def open_orders_daily(orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """For every date from the first purchase to ``as_of``: orders bought on or
+    before it and not delivered by it, and those of them past their estimate.
+
+    An order adds one on the date it opens or becomes overdue and takes one away
+    on its delivery date. Running sums of these changes give the open orders, so
+    cost doesn't grow with how long orders stay open. Only one row per date
+    reaches the running sum.
+    """
+    bought = F.to_date("order_purchase_timestamp")
+    delivered = F.to_date("order_delivered_customer_date")
+    counted = ~F.col("order_status").isin(*NOT_PURCHASED) & ~((F.col("order_status") == DELIVERED) & delivered.isNull())
+    spans = orders.filter(counted).select(
+        bought.alias("opened"),
+        F.coalesce(delivered, F.date_add(F.lit(as_of), 1)).alias("closed"),
+        F.when(
+            F.col("order_estimated_delivery_date").isNotNull(),
+            F.greatest(bought, F.date_add("order_estimated_delivery_date", 1)),
+        ).alias("overdue"),
+    )
+    late = F.col("overdue") < F.col("closed")
+    changes = F.array(
+        F.struct(F.col("opened").alias("date"), F.lit(1).alias("open"), F.lit(0).alias("overdue")),
+        F.struct(F.col("closed").alias("date"), F.lit(-1).alias("open"), F.lit(0).alias("overdue")),
+        F.struct(F.when(late, F.col("overdue")).alias("date"), F.lit(0).alias("open"), F.lit(1).alias("overdue")),
+        F.struct(F.when(late, F.col("closed")).alias("date"), F.lit(0).alias("open"), F.lit(-1).alias("overdue")),
+    )
+    per_date = (
+        spans.filter(F.col("opened") < F.col("closed"))
+        .select(F.inline(changes))
+        .groupBy("date")
+        .agg(F.sum("open").alias("open"), F.sum("overdue").alias("overdue"))
+    )
+    dates = orders.agg(F.min(bought).alias("first")).filter("first is not null").select(
+        F.explode(F.sequence("first", F.lit(as_of))).alias("date")
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint")
+    return dates.join(per_date, "date", "left").select(
+        "date", total("open").alias("open_orders"), total("overdue").alias("overdue_orders")
+    )
+
+
 def order_status_daily(orders: DataFrame) -> DataFrame:
     """Orders per purchase date and status (status as stored)."""
     return (

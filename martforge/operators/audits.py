@@ -1,4 +1,4 @@
-"""Audits of the raw extracts: key collisions and column profiles."""
+"""Audits: key collisions, column profiles, wrong measures and the coverage of the facts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions import composite_hash_key
+from martforge.functions import composite_hash_key, to_whole
+from martforge.operators.facts import DELIVERED, NOT_PURCHASED, delivered_with_times
 
 
 def item_key_collision_audit(raw_items: DataFrame) -> DataFrame:
@@ -27,6 +28,63 @@ def item_key_collision_audit(raw_items: DataFrame) -> DataFrame:
     )
 
 
+def fact_reconciliation(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order lines with their revenue and freight, by order status and by which
+    of the three facts count them. Flags are set at order grain, before the
+    lines join."""
+    known = customers.select("customer_id", F.lit(True).alias("_known")).distinct()
+    timed = delivered_with_times(orders).select("order_id", F.lit(True).alias("_timed"))
+    flag = lambda c: F.coalesce(c, F.lit(False))
+    status = F.col("order_status")
+    flagged = (
+        orders.select("order_id", "customer_id", "order_status")
+        .join(known, "customer_id", "left")
+        .join(timed, "order_id", "left")
+        .select(
+            "order_id",
+            "order_status",
+            flag((status == DELIVERED) & F.col("_known")).alias("in_sales"),
+            flag(~status.isin(*NOT_PURCHASED) & F.col("_known")).alias("in_customers"),
+            flag(F.col("_timed")).alias("in_product"),
+        )
+    )
+    flags = ("in_sales", "in_customers", "in_product")
+    return (
+        items.join(flagged, "order_id", "left")
+        .groupBy("order_status", *[flag(F.col(c)).alias(c) for c in flags])
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            F.sum("price").cast("decimal(20,2)").alias("revenue"),
+            F.sum("freight_value").cast("decimal(20,2)").alias("freight"),
+        )
+    )
+
+
+def product_dimension_outliers(raw_products: DataFrame, times: int = 10) -> DataFrame:
+    """Weights and volumes more than ``times`` above or below the median of the
+    product's category, as named in the catalog. A measure with a missing part
+    is left out."""
+    size = lambda side: to_whole(f"product_{side}_cm", "bigint")
+    measures = F.array(
+        F.struct(F.lit("weight_g").alias("measure"), to_whole("product_weight_g", "bigint").alias("value")),
+        F.struct(F.lit("volume_cm3").alias("measure"), (size("length") * size("height") * size("width")).alias("value")),
+    )
+    measured = (
+        raw_products.filter("product_category_name is not null")
+        .select("product_id", "product_category_name", F.inline(measures))
+        .filter("value is not null")
+    )
+    typical = measured.groupBy("product_category_name", "measure").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").cast("bigint").alias("typical_value")
+    )
+    value, middle = F.col("value"), F.col("typical_value")
+    return (
+        measured.join(typical, ["product_category_name", "measure"])
+        .filter((value > times * middle) | (times * value < middle))
+        .select("product_id", "measure", "product_category_name", "value", "typical_value")
+    )
+
+
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every column.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import date_key, day_name, month_name, surrogate_key
@@ -38,6 +38,36 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     )
 
 
+def dim_customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per person and run of purchases from one zip prefix, with the time
+    from the run's first purchase to the next run's.
+
+    A return to an earlier zip starts a new version; another spelling of the city
+    doesn't. The address text is that of the version's first purchase. All steps
+    share one shuffle by person.
+    """
+    by_time = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "customer_id")
+    zip_code = F.col("customer_zip_code_prefix")
+    before = F.lag(F.struct(zip_code)).over(by_time)
+    starts = (
+        customers.join(orders.select("customer_id", "order_purchase_timestamp"), "customer_id")
+        .withColumn("_moved", before.isNull() | ~before["customer_zip_code_prefix"].eqNullSafe(zip_code))
+        .filter("_moved")
+    )
+    until = F.lead("order_purchase_timestamp").over(by_time)
+    return starts.select(
+        surrogate_key("customer_unique_id").alias("customer_key"),
+        "customer_unique_id",
+        F.row_number().over(by_time).alias("version"),
+        "customer_zip_code_prefix",
+        "customer_city",
+        "customer_state",
+        F.col("order_purchase_timestamp").alias("valid_from"),
+        until.alias("valid_to"),
+        F.lead(F.lit(1)).over(by_time).isNull().alias("is_current"),
+    )
+
+
 def dim_date(orders: DataFrame) -> DataFrame:
     """Calendar attributes of each distinct purchase date (no gap filling).
 

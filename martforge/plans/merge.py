@@ -1,37 +1,14 @@
 """Merging batches into stored tables without a table format that has MERGE.
 
-A keyed table is stored as Parquet partitioned by a hash bucket of its key.
-``merge_by_key`` rewrites only the buckets the batch touches: rows of those
-buckets whose key is in the batch are replaced, new keys are inserted, and
-every other bucket keeps its files. Re-running the same batch gives the same
-table, so a retried merge is safe.
+A merge appends the batch to a keyed table: rows whose key is in the batch are
+replaced, new keys are inserted, and all others keep their files. Re-running the
+same batch gives the same table, so a retried merge is safe.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from martforge.streaming.sinks import BUCKET, read_keyed, upsert
-
-
-def write_keyed(df: DataFrame, path: str, key: Sequence[str], buckets: int = 64) -> None:
-    """Store ``df`` as a keyed table (replacing whatever was at ``path``)."""
-    (
-        df.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], buckets: int = 64) -> None:
-    """Update matched rows with every column of the batch row; insert the rest.
-    The batch must hold one row per key."""
-    upsert(batch, path, key, buckets)
-
+from martforge.streaming.sinks import read_keyed
+from martforge.streaming.sinks import replace as write_keyed
+from martforge.streaming.sinks import upsert as merge_by_key
 
 __all__ = ["merge_by_key", "read_keyed", "write_keyed"]

@@ -7,7 +7,7 @@ Stages, in order::
 
 A stage that errs, or a strict check stage that finds a failing check, marks
 every later stage 'skipped'; a failing soft stage blocks nothing. Marts are written to new folders and only
-published (catalog repointed, manifest appended) after the strict mart suite
+published (named by the manifest, all at once) after the strict mart suite
 passes, so readers keep the previous marts until then. Soft checks run on the
 published facts, are recorded, and never block or undo anything. Every check
 report is appended to the validation history under the run id, replacing the
@@ -24,7 +24,6 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +54,7 @@ STAGES = (
 )
 
 STAGE_SCHEMA = "stage string, status string, row_count bigint"
-MANIFEST_SCHEMA = "table_name string, run_date date, row_count bigint, path string, run_id string"
+ANNOUNCED_SCHEMA = "table_name string, run_date date, row_count bigint"
 
 
 @dataclass
@@ -85,9 +84,10 @@ class RefreshRun:
     source_format: str = "parquet"  # or "csv"
     results: list[StageResult] = field(default_factory=list)
     pending_marts: dict[str, StoredTable] = field(default_factory=dict)
+    warehouse: Warehouse | None = None
 
     def __post_init__(self):
-        self.warehouse = Warehouse(self.spark, self.root)
+        self.warehouse = self.warehouse or Warehouse(self.spark, self.root)
         if self.run_id is None:
             self.run_id = f"refresh-{self.as_of.isoformat()}"
 
@@ -95,10 +95,6 @@ class RefreshRun:
     def history_path(self) -> str:
         return f"{self.warehouse.root}/validation_history"
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.warehouse.root}/_manifest"
-
     # ---- stages (each usable on its own) --------------------------------------
 
     def ingest(self) -> StageResult:
@@ -129,18 +125,8 @@ class RefreshRun:
         return StageResult("marts", "passed", sum(t.row_count for t in self.pending_marts.values()))
 
     def publish(self) -> StageResult:
-        self.warehouse.publish(self.pending_marts.values(), self.run_id)
-        manifest = [
-            (name, self.as_of, self.pending_marts[name].row_count, self.pending_marts[name].path, self.run_id)
-            for name in FACTS
-        ]
-        # Partitioned by run: publishing the same run again replaces its rows.
-        self.spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-            self.manifest_path
-        )
-        return StageResult("publish", "passed", len(manifest))
+        self.warehouse.publish(self.pending_marts.values(), self.run_id, self.as_of)
+        return StageResult("publish", "passed", len(FACTS))
 
     def soft_checks(self) -> StageResult:
         facts = self.warehouse.tables("marts")
@@ -211,18 +197,14 @@ class RefreshRun:
         )
 
     def manifest(self) -> DataFrame:
-        """The manifest rows this run wrote (empty when nothing was published)."""
-        try:
-            df = self.spark.read.parquet(self.manifest_path)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], "table_name string, run_date date, row_count bigint")
-        return df.filter(F.col("run_id") == self.run_id).select("table_name", "run_date", "row_count")
+        """The facts that this run has announced, out of the manifest through which
+        readers find the marts (empty when nothing was published)."""
+        ours = self.warehouse.manifest().filter((F.col("run_id") == self.run_id) & F.col("name").isin(*FACTS))
+        latest = ours.agg(F.max("version").alias("version"))
+        return ours.join(latest, "version").select(F.col("name").alias("table_name"), "run_date", "row_count")
 
     def published_marts(self) -> DataFrame:
         current = self.warehouse.current("marts")
         return self.spark.createDataFrame(
-            [(name, t.row_count) for name, t in sorted(current.items())],
-            "table_name string, row_count bigint",
+            [(name, t.run_date, t.row_count) for name, t in sorted(current.items())], ANNOUNCED_SCHEMA
         )

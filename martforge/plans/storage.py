@@ -1,28 +1,30 @@
 """Versioned table storage under one root folder on shared storage.
 
 Every write goes to a fresh folder ``<root>/<layer>/<name>/<run_id>-<token>``,
-so a write that fails half-way is never seen: readers resolve a table through
-the append-only catalog ``<root>/_catalog``, which gains a row only after the
-data is fully written. Publishing a set of tables appends all of their catalog
-rows in one write, so readers switch to the new versions together. Old
-versions stay on disk; removing them is a retention decision left to operators.
+so a write that fails half-way is never seen. Readers find tables through the
+manifest ``<root>/_manifest`` alone. Publishing appends one file that names every
+current table of the layer, so a layer switches from one complete set of tables
+to the next at once, and a stop at any point leaves the old set or the new one.
+
+Replaced versions stay readable, for a run can be withdrawn, until ``clean_up``
+or the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-CATALOG_SCHEMA = (
-    "layer string, name string, path string, row_count bigint, run_id string, version bigint"
+MANIFEST_SCHEMA = (
+    "layer string, name string, path string, row_count bigint, run_id string, run_date date, version bigint"
 )
 
 
@@ -32,18 +34,21 @@ class StoredTable:
     name: str
     path: str
     row_count: int
+    run_id: str | None = None
+    run_date: dt.date | None = None
 
 
 class Warehouse:
-    """Layers of Parquet tables under ``root``, resolved through a catalog."""
+    """Layers of Parquet tables under ``root``, resolved through a manifest."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: list[str] = []  # folders this object has begun to write
 
     @property
-    def catalog_path(self) -> str:
-        return f"{self.root}/_catalog"
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
 
     def write(self, layer: str, name: str, df: DataFrame, run_id: str) -> StoredTable:
         """Write ``df`` whole to a fresh folder; not visible until published.
@@ -51,6 +56,7 @@ class Warehouse:
         The row count is observed while writing, so no second pass is needed.
         """
         path = f"{self.root}/{layer}/{name}/{run_id}-{uuid.uuid4().hex[:12]}"
+        self.written.append(path)
         observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return StoredTable(layer, name, path, int(observed.get["rows"]))
@@ -65,34 +71,70 @@ class Warehouse:
             futures = {name: pool.submit(self.write, layer, name, df, run_id) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def publish(self, tables: Iterable[StoredTable], run_id: str) -> None:
-        """Point readers at ``tables`` (one catalog append for all of them)."""
+    def publish(self, tables: Iterable[StoredTable], run_id: str, run_date: dt.date | None = None) -> None:
+        """Point readers at ``tables``; other tables of their layers stay as they are."""
+        changed: dict[str, dict[str, StoredTable]] = {}
+        for t in tables:
+            changed.setdefault(t.layer, {})[t.name] = StoredTable(t.layer, t.name, t.path, t.row_count, run_id, run_date)
+        for layer, fresh in changed.items():
+            self._switch(layer, {**self.current(layer), **fresh})
+
+    def _switch(self, layer: str, tables: Mapping[str, StoredTable]) -> None:
+        """Make ``tables`` the whole current set of ``layer``, in one file. An
+        empty set is a row without a table."""
         version = time.time_ns()
-        rows = [(t.layer, t.name, t.path, t.row_count, run_id, version) for t in tables]
-        if rows:
-            self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode(
-                "append"
-            ).parquet(self.catalog_path)
+        rows = [(layer, t.name, t.path, t.row_count, t.run_id, t.run_date, version) for t in tables.values()]
+        self.spark.createDataFrame(rows or [(layer, *[None] * 5, version)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.manifest_path)
 
-    def _entries(self) -> DataFrame:
+    def manifest(self) -> DataFrame:
+        """Every set of tables published so far, by layer and version."""
         try:
-            return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], CATALOG_SCHEMA)
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+
+    def _set(self, published: DataFrame) -> dict[str, StoredTable]:
+        """The tables of the latest version among ``published`` (metadata only)."""
+        latest = published.agg(F.max("version").alias("version"))
+        rows = published.join(latest, "version").filter("name is not null").collect()
+        return {r.name: StoredTable(r.layer, r.name, r.path, r.row_count, r.run_id, r.run_date) for r in rows}
 
     def current(self, layer: str) -> dict[str, StoredTable]:
-        """The published version of every table of ``layer`` (catalog metadata only)."""
-        latest = Window.partitionBy("name").orderBy(F.col("version").desc())
-        rows = (
-            self._entries()
-            .filter(F.col("layer") == layer)
-            .withColumn("_rank", F.row_number().over(latest))
-            .filter(F.col("_rank") == 1)
-            .collect()
-        )
-        return {r.name: StoredTable(layer, r.name, r.path, r.row_count) for r in rows}
+        """The tables of ``layer`` that readers find now."""
+        return self._set(self.manifest().filter(F.col("layer") == layer))
+
+    def withdraw(self, layer: str, run_id: str) -> None:
+        """Return readers of ``layer`` to the set published before ``run_id``. A
+        run that isn't current changes nothing; without an earlier set, readers
+        find no tables."""
+        if not any(t.run_id == run_id for t in self.current(layer).values()):
+            return
+        published = self.manifest().filter(F.col("layer") == layer)
+        with_run = published.filter(F.col("run_id") == run_id).select("version").distinct()
+        self._switch(layer, self._set(published.join(with_run, "version", "left_anti")))
+
+    def stored_versions(self, layer: str, name: str) -> list[str]:
+        """Folders of a table's versions in storage, complete or not."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}/{name}")
+        fs = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [x.getPath().toString() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def clean_up(self) -> int:
+        """Delete the versions that readers no longer find, out of those that this
+        object has written, and return their number. Versions of earlier sessions
+        are left to the storage's retention. Call it when no run is under way."""
+        layers = [r.layer for r in self.manifest().select("layer").distinct().collect()]
+        used = {t.path for layer in layers for t in self.current(layer).values()}
+        replaced = [path for path in self.written if path not in used]
+        for path in replaced:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.written = [path for path in self.written if path in used]
+        return len(replaced)
 
     def read(self, tables: Mapping[str, StoredTable]) -> dict[str, DataFrame]:
         return {name: self.spark.read.parquet(t.path) for name, t in tables.items()}

@@ -486,7 +486,23 @@ def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     published), run it again, and list the published mart tables."""
     first = _run(spark, source_dir, stop_after="marts")
     second = _run(spark, source_dir, root=first.root)
-    return second.published_marts()
+    return second.published_marts().drop("run_date")
+
+
+def warehouse_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild a warehouse twice and remove what the second run replaced: stored
+    versions and rows of every core and mart table that readers find."""
+    from martforge.plans.storage import Warehouse
+
+    warehouse = Warehouse(spark, _fresh_root(spark))
+    for run_id in ("first", "second"):
+        _run(spark, source_dir, root=warehouse.root, run_id=run_id, warehouse=warehouse)
+    warehouse.clean_up()
+    found = [t for layer in ("core", "marts") for t in warehouse.current(layer).values()]
+    return spark.createDataFrame(
+        [(t.name, len(warehouse.stored_versions(t.layer, t.name)), t.row_count) for t in found],
+        "table_name string, versions bigint, row_count bigint",
+    )
 
 
 def validation_history_append(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -602,6 +618,43 @@ def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight as a share of price per English category and 250 km distance band."""
+    core = _core(spark, source_dir)
+    lines = sales_lines(
+        core["orders"], core["order_items"], core["customers"], core["order_payment"], core["order_reviews"]
+    )
+    return analytics.freight_share_by_category(
+        lines,
+        core["customers"],
+        core["sellers"],
+        dimensions.dim_geolocation(core["geolocation"]),
+        dimensions.dim_product(core["product"], core["product_category_translation"]),
+    )
+
+
+def open_orders_daily(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Orders bought but not yet delivered, and those overdue, on every calendar date."""
+    return analytics.open_orders_daily(core_orders(spark, source_dir), as_of)
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every address a person has bought from, with the time it was valid."""
+    return dimensions.dim_customer_history(core_customers(spark, source_dir), core_orders(spark, source_dir))
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines, revenue and freight by the facts that count them."""
+    return audits.fact_reconciliation(
+        core_order_items(spark, source_dir), core_orders(spark, source_dir), core_customers(spark, source_dir)
+    )
+
+
+def product_dimension_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose weight or volume is far from their category's median."""
+    return audits.product_dimension_outliers(read_extract(spark, source_dir, "raw_products"))
+
+
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per purchase date and status."""
     return analytics.order_status_daily(core_orders(spark, source_dir))
@@ -810,6 +863,12 @@ def review_low_score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.review_low_score_model(_order_features(core), core["order_reviews"])
 
 
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units that each English product category will sell in the three months
+    after May 2023, learned from the months before."""
+    return learning.category_demand_forecast(monthly_category_sales(spark, source_dir), 202306)
+
+
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted days from purchase to delivery from facts known at purchase."""
     core = _core(spark, source_dir)

@@ -36,16 +36,16 @@ def ingest_extracts(
     Each extract is written whole to a fresh folder (several at once), then all
     loaded ones are published together, replacing their previous staging
     tables. A missing or unreadable extract is reported as 'missing', its
-    previous staging table stays readable, and the others still load.
+    previous staging table stays readable, and the others still load. A failed
+    write fails the load, and no staging table changes.
     """
 
     def load(name: str):
         try:
             df = reader(warehouse.spark, source_dir, name)
-            return warehouse.write("staging", name, df, run_id)
         except (PySparkException, Py4JJavaError, OSError, ValueError):
-            # Missing path, unreadable file or a failed write of this extract.
-            return None
+            return None  # missing or without a readable header
+        return warehouse.write("staging", name, df, run_id)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
         stored = dict(zip(names, pool.map(load, names)))

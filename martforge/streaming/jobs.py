@@ -222,7 +222,7 @@ def stream_daily_sales(
     )
     return _drain(
         totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["order_date_key"], buckets=8))
+        .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["order_date_key"]))
         .option("checkpointLocation", checkpoint_path),
         every,
     )
@@ -275,7 +275,7 @@ def stream_hourly_orders(
     )
     return _drain(
         hourly.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["hour_start"], buckets=8))
+        .foreachBatch(lambda batch, _id: upsert(batch, sink_path, ["hour_start"]))
         .option("checkpointLocation", checkpoint_path),
         every,
     )
