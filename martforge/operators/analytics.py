@@ -44,25 +44,26 @@ def monthly_category_sales(fct_sales: DataFrame, dim_product: DataFrame) -> Data
 def seller_scorecard(fct_product: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: delivered units, orders, revenue, mean shipping days, late
     units and the mean over the seller's orders of each order's mean score."""
-    lines = fct_product.join(
-        orders.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date"),
-        "order_id",
-    ).withColumn("_late", _late())
-    totals = lines.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-        F.avg("shipping_time_days").alias("avg_shipping_days"),
-        F.count_if("_late").alias("late_units"),
-    )
-    scores = (
-        fct_product.select("seller_id", "order_id")
-        .distinct()
-        .join(order_review_scores(reviews), "order_id")
-        .groupBy("seller_id")
-        .agg(F.avg("avg_review_score").alias("avg_review_score"))
+    # One row per seller and order comes first: it needs no shuffle beyond the
+    # fact's own join by order, and a large seller's lines shrink before theirs.
+    per_order = (
+        fct_product.groupBy("order_id", "seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("_units"),
+            F.sum("revenue").alias("_revenue"),
+            F.sum("shipping_time_days").alias("_days"),
+        )
+        .join(orders.select("order_id", _late().alias("_late")), "order_id")
+        .join(order_review_scores(reviews), "order_id", "left")
+    )
+    return per_order.groupBy("seller_id").agg(
+        F.sum("_units").alias("units"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("revenue"),
+        (F.sum("_days") / F.sum("_units")).alias("avg_shipping_days"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("_units"))), F.lit(0)).alias("late_units"),
+        F.avg("avg_review_score").alias("avg_review_score"),
     )
-    return totals.join(scores, "seller_id", "left")
 
 
 def delivery_time_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -89,24 +90,18 @@ def late_delivery_by_route(
 ) -> DataFrame:
     """Share of delivered units that arrived late, per seller and customer state.
 
-    Units are counted per (seller, customer) first, so the joins to customers
-    and sellers see one pre-counted row per pair instead of every unit.
+    Each order has one customer, so its state joins at order grain. Units are then
+    counted per seller and state, which leaves few rows of a large seller for the
+    join with sellers.
     """
-    per_pair = (
-        fct_product.join(
-            orders.select(
-                "order_id",
-                "customer_id",
-                "order_delivered_customer_date",
-                "order_estimated_delivery_date",
-            ),
-            "order_id",
-        )
-        .groupBy("seller_id", "customer_id")
-        .agg(F.count(F.lit(1)).alias("_units"), F.count_if(_late()).alias("_late"))
-    )
-    routed = per_pair.join(customers.select("customer_id", "customer_state"), "customer_id").join(
-        sellers.select("seller_id", "seller_state"), "seller_id"
+    placed = orders.join(customers.select("customer_id", "customer_state"), "customer_id").select(
+        "order_id", "customer_state", _late().alias("_is_late")
+    )
+    routed = (
+        fct_product.join(placed, "order_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.count(F.lit(1)).alias("_units"), F.count_if("_is_late").alias("_late"))
+        .join(sellers.select("seller_id", "seller_state"), "seller_id")
     )
     return (
         routed.groupBy("seller_state", "customer_state")

@@ -29,7 +29,7 @@ from martforge.operators.dimensions import DIMENSIONS_SQL
 from martforge.operators.facts import FACTS_SQL, sales_lines
 from martforge.operators.rollups import ORDER_AGGREGATES_SQL, ORDER_ROLLUP_SQL
 from martforge.operators.star import FACTS, build_marts
-from martforge.session import checkpointed
+from martforge.session import materialised
 from martforge.sources.extracts import extract_path, read_extract, read_extracts
 
 # Report date of the registered customer-value jobs; recency counts to it.
@@ -267,32 +267,35 @@ def suite_staging_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suite_core(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The strict core suite on the nine core relations, materialised first so
-    that each relation is computed once for all of its checks."""
-    return suites.run_suite(suites.SUITE_CORE, checkpointed(_core(spark, source_dir)))
+    """The strict core suite on the nine core relations. Deduplicated reviews are
+    stored first; the others are plain projections, so each check scan reads just
+    its columns of the extracts."""
+    core = _core(spark, source_dir)
+    reviews = materialised({"order_reviews": core["order_reviews"]})
+    return suites.run_suite(suites.SUITE_CORE, {**{name: core[name] for name in core}, **reviews})
 
 
 def suite_marts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The strict mart suite on the eight materialised mart tables."""
-    return suites.run_suite(suites.SUITE_MARTS, checkpointed(_marts(spark, source_dir, as_of)))
+    return suites.run_suite(suites.SUITE_MARTS, materialised(_marts(spark, source_dir, as_of)))
 
 
 def _facts(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> dict[str, DataFrame]:
     marts = _marts(spark, source_dir, as_of)
-    return checkpointed({name: marts[name] for name in FACTS})
+    return materialised({name: marts[name] for name in FACTS})
 
 
 def suite_mart_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six soft checks on the sales fact, materialised first."""
     marts = _marts(spark, source_dir)
-    return suites.run_suite(suites.SUITE_MART_SALES, checkpointed({"fct_sales": marts["fct_sales"]}))
+    return suites.run_suite(suites.SUITE_MART_SALES, materialised({"fct_sales": marts["fct_sales"]}))
 
 
 def suite_mart_customers(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The four soft checks on the customer fact, materialised first."""
     marts = _marts(spark, source_dir, as_of)
     return suites.run_suite(
-        suites.SUITE_MART_CUSTOMERS, checkpointed({"fct_customers": marts["fct_customers"]})
+        suites.SUITE_MART_CUSTOMERS, materialised({"fct_customers": marts["fct_customers"]})
     )
 
 
@@ -300,7 +303,7 @@ def suite_mart_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven soft checks on the product delivery fact, materialised first."""
     marts = _marts(spark, source_dir)
     return suites.run_suite(
-        suites.SUITE_MART_PRODUCT, checkpointed({"fct_product": marts["fct_product"]})
+        suites.SUITE_MART_PRODUCT, materialised({"fct_product": marts["fct_product"]})
     )
 
 
@@ -531,8 +534,8 @@ def quality_gate_verdict(spark: SparkSession, source_dir: str, as_of: dt.date =
     strict suites are evaluated on the tables as built, blocked or not."""
     from martforge.plans.history import quality_gate
 
-    core = checkpointed(_core(spark, source_dir))
-    marts = checkpointed(build_marts(core, as_of))
+    core = materialised(_core(spark, source_dir))
+    marts = materialised(build_marts(core, as_of))
     report = (
         suite_staging_orders(spark, source_dir)
         .unionByName(suites.run_suite(suites.SUITE_CORE, core))

@@ -4,9 +4,10 @@ settings they are designed for."""
 from __future__ import annotations
 
 import tempfile
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 import warnings
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,19 +35,21 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpointed(tables: Mapping[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
-    """Materialise each table in the session's checkpoint folder and cut its
-    lineage, so that several checks or readers do not recompute it. Up to
-    ``parallelism`` tables are written at once.
-
-    Reliable checkpoints survive the loss of executors (unlike local ones).
-    """
+def materialised(tables: Mapping[str, DataFrame], parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write each table as Parquet below the session's work folder and read it
+    back, so that several checks or readers neither recompute it nor read columns
+    they don't need. Up to ``parallelism`` tables are written at once."""
     if not tables:
         return {}
-    work_root(next(iter(tables.values())).sparkSession)
+    spark = next(iter(tables.values())).sparkSession
+    root = f"{work_root(spark)}/tables-{uuid.uuid4().hex}"
+
+    def write(name: str) -> DataFrame:
+        tables[name].write.parquet(f"{root}/{name}")
+        return spark.read.schema(tables[name].schema).parquet(f"{root}/{name}")
+
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
-        futures = {name: pool.submit(df.checkpoint, True) for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
+        return dict(zip(tables, pool.map(write, tables)))
 
 
 # Session settings the jobs are designed for. Shuffle partitions are a starting
@@ -59,7 +62,6 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -69,12 +71,10 @@ RECOMMENDED_CONF = {
 def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
     """Apply ``RECOMMENDED_CONF`` to a session builder.
 
-    ANSI mode makes bad casts fail inside the cast; checkpoint files of
-    DataFrames that are no longer referenced (one per upserted micro-batch) are
-    cleaned up; skew
-    join splitting and partition coalescing let one plan serve both small and
-    very large inputs; the RocksDB state store keeps large streaming state
-    (one entry per order or review id) off the JVM heap.
+    ANSI mode makes bad casts fail inside the cast; skew join splitting and
+    partition coalescing let one plan serve both small and very large inputs; the
+    RocksDB state store keeps large streaming state (one entry per order or
+    review id) off the JVM heap.
     """
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
