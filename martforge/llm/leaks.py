@@ -3,8 +3,8 @@ set, also when their parts are reordered."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.storage import stored
-from martforge.llm.words import IS_MARK, Words, blocks, list_array
+from martforge.llm.words import IS_MARK, WORD_BASE, Words, blocks, list_array, window_hashes
 
 SEED = 5
 FILTER_BITS = 26
@@ -76,40 +76,49 @@ def documents_with_seeds(size: int, shared, bits: int):
     return batches
 
 
+def free_windows(hashes: np.ndarray, free: np.ndarray, size: int) -> np.ndarray:
+    """Starts of the windows of ``size`` words that are all free."""
+    used = np.append(0, np.cumsum(~free))
+    return np.flatnonzero(used[size:] == used[: len(hashes) - size + 1])
+
+
 def tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (start in item, start in text, length) of matches
     of at least ``least`` words, longest first, none overlapping another.
 
-    Equal seed hashes on one diagonal make up the maximal matches. A match that
-    meets marked words is cut to its free parts, which queue up again.
+    Each round finds the greatest length at which free words still match, by
+    bisection over Rabin-Karp hashes, and marks all its matches. Memory grows
+    with the two texts, also where one phrase fills both.
     """
-    if min(len(item), len(text)) < least:
-        return []
-    gram = lambda w: sum(np.roll(w, -k)[: len(w) - least + 1] * np.uint64(2 * k + 3) ** np.uint64(3) for k in range(least))
-    own, other = gram(item), gram(text)
-    order = np.argsort(own, kind="stable")
-    low, high = np.searchsorted(own[order], other, "left"), np.searchsorted(own[order], other, "right")
-    j = np.repeat(np.arange(len(other)), high - low)
-    i = order[np.arange(len(j)) - np.repeat(np.cumsum(high - low) - high, high - low)]
-    by_diagonal = np.lexsort((i, j - i))
-    i, j = i[by_diagonal], j[by_diagonal]
-    heads = np.flatnonzero((np.diff(i, prepend=-9) != 1) | (np.diff(j, prepend=-9) != 1))
-    lengths = np.diff(heads, append=len(i)) + least - 1
-    queue = [(-int(n), int(a), int(b)) for n, a, b in zip(lengths, i[heads], j[heads])]
-    heapify(queue)
-    used_item, used_text = np.zeros(len(item), bool), np.zeros(len(text), bool)
-    found = []
-    while queue:
-        n, a, b = heappop(queue)
-        free = ~(used_item[a : a - n] | used_text[b : b - n])
-        if free.all():
-            used_item[a : a - n] = used_text[b : b - n] = True
-            found.append((a, b, -n))
-            continue
-        edges = np.flatnonzero(np.diff(free, prepend=False, append=False))
-        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if end - start >= least:
-                heappush(queue, (start - end, a + start, b + start))
+    free = np.ones(len(item), bool), np.ones(len(text), bool)
+    found: list[tuple[int, int, int]] = []
+
+    def windows(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        starts = [free_windows(x, f, size) for x, f in zip((item, text), free)]
+        return [(at, window_hashes(x, at, at + size, WORD_BASE)) for x, at in zip((item, text), starts)]
+
+    most = min(len(item), len(text))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            size = (low + high + 1) // 2
+            (_, own), (_, other) = windows(size)
+            low, high = (size, high) if np.isin(own, other).any() else (low, size - 1)
+        if low < least:
+            break
+        (at, own), (places, other) = windows(low)
+        wanted = np.isin(other, own)
+        by_hash: dict[int, deque[int]] = {}
+        for place, h in zip(places[wanted].tolist(), other[wanted].tolist()):
+            by_hash.setdefault(h, deque()).append(place)
+        for a, h in zip(at.tolist(), own.tolist()):
+            queue = by_hash.get(h, ())
+            while queue and free[0][a : a + low].all():
+                b = queue.popleft()
+                if free[1][b : b + low].all():
+                    free[0][a : a + low] = free[1][b : b + low] = False
+                    found.append((a, b, low))
+        most = low - 1
     return found
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martforge.llm.splitting import split_words
 from martforge.llm.storage import stored
 
+BLOCK = 10_000  # equal rows made at once
 RANK_DIGITS = 3
 DIGIT_BITS = 12
 
@@ -51,6 +52,16 @@ def source_targets(
     return sources.select("_source", "source_size", target.cast("double").alias("target"))
 
 
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_nth``, which tells equal rows apart. They are counted
+    before the shuffle, so a group of any size costs one row until it is spread
+    out again."""
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    blocks = groups.withColumn("_from", F.explode(F.expr(f"sequence(0L, _n - 1, {BLOCK}L)")))
+    last = F.least(F.col("_n"), F.col("_from") + BLOCK) - 1
+    return blocks.withColumn("_nth", F.explode(F.sequence("_from", last))).drop("_n", "_from")
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -71,27 +82,35 @@ def mix_sources(
     ones are taken until their words reach what is left of the target. One more
     document, the one that comes nearest to the remaining gap, closes it.
     Inclusion is the fraction of r, times a document's ``preference`` over the
-    mean preference of its source if such a column is named.
+    mean preference of its source's words; where that reaches 1, the document is
+    certain. Unless a column is named, documents are preferred by their share of
+    different words.
 
     Where the ranking stops is found from sums over 4096 rank intervals per
     source, refined twice, so no task sees all documents of a source. Random
     numbers come from the id and ``seed``: reruns agree.
 
-    Null texts have size 0, null sources are one source, null ids and repeated
-    ids share one random number and are taken or left together.
+    Null texts have size 0 and null sources are one source. Rows with a null or
+    repeated id, equal ones too, are drawn one by one. Null preferences count
+    as 0.
     """
-    liked = F.coalesce(F.col(preference).cast("double"), F.lit(0.0)) if preference else F.lit(1.0)
+    words = split_words(F.col(text))
+    different = F.try_divide(F.size(F.array_distinct("_words")), F.size("_words"))
+    liked = F.col(preference).cast("double") if preference else different
     sizes = stored(
-        docs.select(
-            F.col(id_col).alias("_id"),
-            F.col(source).cast("string").alias("_source"),
-            F.size(split_words(F.col(text))).cast("long").alias("size"),
-            liked.alias("_liked"),
+        numbered_rows(
+            docs.withColumn("_words", words).select(
+                F.col(id_col).alias("_id"),
+                F.xxhash64(F.col(text)).alias("_key"),
+                F.col(source).cast("string").alias("_source"),
+                F.size("_words").cast("long").alias("size"),
+                F.coalesce(liked, F.lit(0.0)).alias("_liked"),
+            )
         ),
         "document-sizes",
     )
     targets = source_targets(sizes, weights, share, most)
-    likes = sizes.groupBy("_source").agg(F.avg("_liked").alias("_mean_liked"))
+    likes = sizes.groupBy("_source").agg(F.try_divide(F.sum(F.col("_liked") * F.col("size")), F.sum("size")).alias("_mean_liked"))
     targets = targets.join(likes, targets["_source"].eqNullSafe(likes["_source"])).drop(likes["_source"])
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = stored(
@@ -101,7 +120,7 @@ def mix_sources(
         "source-targets",
     )
 
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "_id", "_key", "_nth"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     chance = F.least(F.lit(1 - 1e-9), F.greatest(F.lit(1e-9), F.col("part") * F.col("_liked") / F.greatest("_mean_liked", F.lit(1e-12))))
     odds = (uniform / (1 - uniform)) / (chance / (1 - chance))
     top = 1 << (RANK_DIGITS * DIGIT_BITS)
@@ -113,14 +132,15 @@ def mix_sources(
     stop = rank_limits(ranked, targets)
     marked = ranked.join(stop.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s"))).drop("_s")
     first = F.col("rank") < F.col("stop")
+    row = F.struct(F.xxhash64("_id").alias("id"), "_key", "_liked", "_nth")
     closer = F.abs(F.col("gap") - F.col("size")) < F.col("gap")
     last = (
         marked.filter(~first & closer)
         .groupBy("_source")
-        .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank", "_id")).alias("x"))
-        .select(F.col("_source").alias("_s"), F.col("x._id").alias("_last"), F.lit(True).alias("_closes"))
+        .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank", row.alias("row"))).alias("x"))
+        .select(F.col("_source").alias("_s"), F.col("x.row").alias("_last"))
     )
-    one_more = F.coalesce(F.col("_closes") & F.col("_id").eqNullSafe(F.col("_last")), F.lit(False))
+    one_more = F.coalesce(F.col("_last") == row, F.lit(False))
     copies = F.col("whole") + (first | one_more).cast("long")
     return marked.join(last, F.col("_source").eqNullSafe(F.col("_s")), "left").select(
         F.col("_id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")

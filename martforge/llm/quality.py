@@ -6,13 +6,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.splitting import split_words
+from martforge.llm.splitting import split_words, without_lines
 from martforge.llm.storage import stored
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 SALTS = 16
-FIGURES = 25
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -71,31 +70,35 @@ def recurring_line_share(
     min_documents: int,
     copies_above: float | None = None,
 ) -> DataFrame:
-    """``_id``, ``_text`` (hash) and ``recurring_share``: the share of a
-    document's words in lines that recur across its source.
+    """``_id``, ``_text`` (hash), ``recurring_share``, the share of a document's
+    words in lines that recur across its source, and ``recurring_lines``, their
+    numbers in the text.
 
     Lines are compared by the hash of their lower-case text with digits made
     equal and white space squeezed. A line recurs when it stands in at least
     ``min_documents`` different texts of the source, whatever the size of the
     source and the length of the line; exact copies of one text count once.
-    Rows of more than ``FIGURES`` words that are mostly numbers differ by their
-    numbers, so they only recur word for word.
+    Lines that are mostly numbers, like rows of a table, differ by them and only
+    recur word for word.
 
     With ``copies_above``, texts with a larger share than that are taken as near
     copies: those with the same smallest recurring line count once.
     """
     body = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09\x0B-\x0D]+", " ")
-    trimmed = F.filter(F.transform(F.split(body, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    placed = F.transform(F.split(body, "\n"), lambda line, at: F.struct(F.trim(line).alias("t"), at.alias("at")))
+    trimmed = F.filter(placed, lambda line: line["t"] != "")
     measured = F.transform(
         trimmed,
         lambda line: F.struct(
-            line.alias("t"), F.regexp_replace(line, "[0-9]+", "0").alias("alike"), F.size(F.split(line, " ")).alias("words")
+            line["t"].alias("t"), line["at"].alias("at"),
+            F.regexp_replace(line["t"], "[0-9]+", "0").alias("alike"), F.size(F.split(line["t"], " ")).alias("words"),
         ),
     )
     numbers = lambda x: F.length(x["alike"]) - F.length(F.translate(x["alike"], "0", ""))
-    figures = lambda x: (x["words"] > FIGURES) & (numbers(x) * 2 > x["words"])
+    figures = lambda x: numbers(x) * 2 > x["words"]
     kept = F.transform(
-        measured, lambda x: F.struct(F.xxhash64(F.when(figures(x), x["t"]).otherwise(x["alike"])).alias("line"), x["words"].alias("words"))
+        measured,
+        lambda x: F.struct(F.xxhash64(F.when(figures(x), x["t"]).otherwise(x["alike"])).alias("line"), x["words"].alias("words"), x["at"].alias("at")),
     )
     lines = stored(
         docs.select(
@@ -103,12 +106,14 @@ def recurring_line_share(
             F.xxhash64(F.col(text)).alias("_text"),
             F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"),
             F.explode(kept).alias("x"),
-        ).select("_id", "_text", "_source", "x.line", "x.words"),
+        ).select("_id", "_text", "_source", "x.line", "x.words", "x.at"),
         "document-lines",
     )
+
     def marked(counted: DataFrame) -> DataFrame:
+        """The lines with ``_hit`` where one stands in enough different ``_unit``."""
         recurring = (
-            counted.select("_source", "line", "_text")
+            counted.select("_source", "line", "_unit")
             .distinct()
             .groupBy("_source", "line")
             .agg(F.count("*").alias("n"))
@@ -118,12 +123,14 @@ def recurring_line_share(
         return lines.withColumn("_salt", F.pmod("_text", F.lit(SALTS)).cast("int")).join(recurring, ["_source", "line", "_salt"], "left")
 
     share = F.sum(F.when(F.col("_hit"), F.col("words")).otherwise(0)) / F.sum("words")
-    found = marked(lines)
+    found = marked(lines.withColumn("_unit", F.col("_text")))
     if copies_above is not None:
         copies = found.groupBy("_text").agg(share.alias("share"), F.min(F.when(F.col("_hit"), F.col("line"))).alias("_copy"))
         copies = copies.filter(F.col("share") > copies_above).select("_text", "_copy")
-        found = marked(lines.join(copies, "_text", "left").withColumn("_text", F.coalesce("_copy", "_text")))
-    return found.groupBy("_id", "_text").agg(share.alias("recurring_share"))
+        found = marked(lines.join(copies, "_text", "left").withColumn("_unit", F.coalesce("_copy", "_text")))
+    return found.groupBy("_id", "_text").agg(
+        share.alias("recurring_share"), F.collect_set(F.when(F.col("_hit"), F.col("at"))).alias("recurring_lines")
+    )
 
 
 def quality_rules(
@@ -138,7 +145,8 @@ def quality_rules(
     copies_once: bool = False,
 ) -> DataFrame:
     """Judge every document: text statistics, ``recurring_share``,
-    ``base_failed`` and ``kept``.
+    ``base_failed``, ``kept``, and ``cleaned``, its text without the lines that
+    recur across its source.
 
     A document fails the base rules when it has fewer than ``min_words`` words
     or more than ``max_repeat_percent`` percent of them repeat. It is also
@@ -150,7 +158,9 @@ def quality_rules(
     their text like any other; null sources form one source. Columns of the
     input named like the added ones are replaced, others are kept.
     """
-    share = recurring_line_share(docs, id_col, text, source, min_documents, max_recurring_share if copies_once else None).withColumnsRenamed({"_id": "_share_id", "_text": "_share_text", "recurring_share": "_share"})
+    share = recurring_line_share(docs, id_col, text, source, min_documents, max_recurring_share if copies_once else None).withColumnsRenamed(
+        {"_id": "_share_id", "_text": "_share_text", "recurring_share": "_share", "recurring_lines": "_gone"}
+    )
     judged = text_statistics(docs, text).withColumn("_text", F.xxhash64(F.col(text)))
     joined = judged.join(
         share,
@@ -161,7 +171,8 @@ def quality_rules(
         F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeat_percent
     )
     return (
-        joined.withColumns({"recurring_share": F.coalesce("_share", F.lit(0.0)), "base_failed": failed})
+        joined.withColumn("_split", F.when(F.size("_gone") > 0, F.split(F.col(text), "\n")))
+        .withColumns({"recurring_share": F.coalesce("_share", F.lit(0.0)), "base_failed": failed, "cleaned": F.coalesce(without_lines("_split", "_gone"), F.col(text))})
         .withColumn("kept", ~F.col("base_failed") & (F.col("recurring_share") <= max_recurring_share))
-        .drop("_share_id", "_share_text", "_share", "_text")
+        .drop("_share_id", "_share_text", "_share", "_gone", "_split", "_text")
     )

@@ -15,3 +15,10 @@ def split_words(text: Column, gaps: str = SPACES) -> Column:
     word pattern copies the whole text for each word.
     """
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gaps), "")
+
+
+def without_lines(lines: str, numbers: str) -> Column:
+    """The text made of the array ``lines`` without the lines of these
+    ``numbers``, in time proportional to both."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers))
+    return F.array_join(F.transform(kept, lambda i: F.get(F.col(lines), i)), "\n")

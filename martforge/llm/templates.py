@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.splitting import split_words
+from martforge.llm.splitting import split_words, without_lines
 from martforge.llm.storage import stored
 
 LEADING = 3
@@ -116,11 +116,11 @@ def drop_recurring_lines(
         .groupBy("text_key")
         .agg(F.collect_set("line").alias("_dropped"))
     )
-    split = F.split(F.col(text), "\n")
-    rest = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_dropped", i)), "\n")
+    dropped = dropped.withColumnRenamed("text_key", "_dropped_key")
     keyed = docs.withColumn("_text_key", F.xxhash64(F.col(text)))
     return (
-        keyed.join(dropped, keyed["_text_key"] == dropped["text_key"], "left")
-        .withColumns({text: F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(rest), "dropped_lines": F.coalesce(F.size("_dropped"), F.lit(0))})
-        .drop("_text_key", "text_key", "_dropped")
+        keyed.join(dropped, keyed["_text_key"] == dropped["_dropped_key"], "left")
+        .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), F.split(F.col(text), "\n")))
+        .withColumns({text: F.coalesce(without_lines("_lines", "_dropped"), F.col(text)), "dropped_lines": F.coalesce(F.size("_dropped"), F.lit(0))})
+        .drop("_text_key", "_dropped_key", "_dropped", "_lines")
     )

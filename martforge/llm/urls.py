@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PREFIX_BITS = 32
@@ -20,6 +20,10 @@ def split_urls(pages: DataFrame, url: str = "url") -> DataFrame:
     )
 
 
+def label_count(host: str) -> Column:
+    return F.length(host) - F.length(F.translate(host, ".", "")) + 1
+
+
 def url_verdicts(
     pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url: str = "url", default: str = "allow"
 ) -> DataFrame:
@@ -30,8 +34,8 @@ def url_verdicts(
     wins, then the longest host, then ``block``. Pages without a rule get
     ``default``.
 
-    Each url expands into its host suffixes times its path prefixes, the latter
-    only in the lengths that rules use. Expressions meet rules by the first
+    Each url expands into its host suffixes times its path prefixes, both only
+    in the lengths that rules use, so a host of any length costs no more. Expressions meet rules by the first
     bits of their digest, and the full digests decide. Different urls are judged
     once however many pages share them. Null urls have no host and no path.
     Null rule paths stand for every path; rules without a host are ignored.
@@ -43,13 +47,12 @@ def url_verdicts(
         .withColumn("_digest", F.sha2(F.concat_ws("\n", "_rule_host", "_rule_path"), 256))
         .withColumn("_prefix", F.substring("_digest", 1, PREFIX_BITS // 4))
     )
-    # Distinct path lengths are no more than the longest rule has characters.
-    lengths = sorted(row[0] for row in rules.select(F.length("_rule_path")).distinct().collect())
+    # Distinct lengths are no more than the longest rule has characters.
+    used = lambda length: sorted(row[0] for row in rules.select(length).distinct().collect())
+    lengths, labels = used(F.length("_rule_path")), used(label_count("_rule_host"))
     parts = split_urls(pages.select(F.col(id_col), F.col(url).alias("_url")), "_url").drop("_url")
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
+    suffixes = F.array_compact(
+        F.array(*[F.when(label_count("host") >= n, F.substring_index("host", ".", -n)) for n in labels]).cast("array<string>")
     )
     in_use = F.array(*[F.lit(n) for n in lengths]).cast("array<int>")
     prefixes = F.transform(

@@ -6,7 +6,7 @@ pass over a batch gives the hash of every word and of every window of words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 BLOCK_BYTES = 512 << 10  # larger arrays leave the processor's caches
+PIECE = 1 << 20  # values of a long text hashed at once
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD1342543DE82EF95
 
@@ -50,6 +51,17 @@ def window_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base
     return (sums[ends] - sums[starts]) * powers(pow(base, -1, 1 << 64), size)[starts]
 
 
+def piecewise_hashes(values: Callable[[int, int], np.ndarray], starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """``window_hashes`` of ascending windows, with the values of one piece in
+    memory at a time. ``values`` gives those between two places."""
+    found = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, int(starts[-1]) + PIECE + 1, PIECE))) if len(starts) else starts
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        low, high = int(starts[a]), int(ends[b - 1])
+        found[a:b] = window_hashes(values(low, high), starts[a:b] - low, ends[a:b] - low, base)
+    return found
+
+
 def distinct(x: np.ndarray) -> np.ndarray:
     """Sorted distinct values."""
     x = np.sort(x)
@@ -75,15 +87,15 @@ class Words:
         stops[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         self.first = np.searchsorted(starts, offsets)
-        values = (FOLDED_VALUES if fold_case else BYTE_VALUES)[data]
-        self.hashes = mixed(window_hashes(values, starts, ends, BYTE_BASE))
+        table = FOLDED_VALUES if fold_case else BYTE_VALUES
+        self.hashes = mixed(piecewise_hashes(lambda a, b: table[data[a:b]], starts, ends, BYTE_BASE))
 
     def rolling(self, size: int) -> np.ndarray:
         """Hash of the window of ``size`` words that starts at each word but the
         last ones; windows may reach into the next text."""
         n = max(0, len(self.hashes) - size + 1)
         at = np.arange(n)
-        return mixed(window_hashes(self.hashes, at, at + size, WORD_BASE))
+        return mixed(piecewise_hashes(lambda a, b: self.hashes[a:b], at, at + size, WORD_BASE))
 
     def whole(self, size: int) -> np.ndarray:
         """Whether the window of ``size`` words at each word lies in one text."""

@@ -6,13 +6,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from martforge.llm.extraction import main_text, minimum_cut
+from martforge.llm import words
+from martforge.llm.extraction import block_cost, extract_main_text, main_text, minimum_cut, page_blocks
 from martforge.llm.leaks import find_leaks, tiles
 from martforge.llm.repeats import remove_repeats
 from martforge.llm.similar import link_groups, similar_documents
 from martforge.llm.templates import drop_recurring_lines
+from martforge.llm.words import Words
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +152,41 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<div></nav>")] == ["", "", ""]
 
 
+def test_neighbours_decide_where_names_and_words_do_not():
+    line = "This is a longer line of the article, and it ends like one."
+    page = f"<div><p>{line}</p><p>See <a href=x>the other part</a></p><p>{line}</p></div><div><a href=y>See the other part</a></div>"
+    alone = [block_cost(b) > 0 for b in page_blocks(page)]
+    assert alone == [True, False, True, False]
+    assert main_text(page) == f"{line}\nSee the other part\n{line}"
+
+
+def test_parts_of_articles_may_have_names_of_boilerplate():
+    page = '<article><p>The first part is here.</p><div class="related-work"><p>Others have shown this.</p></div><div class="related-posts">More</div></article>'
+    assert main_text(page) == "The first part is here.\nOthers have shown this."
+
+
+def test_page_texts_of_a_table(spark):
+    """Made-up pages: the first kind marks its article, the last has markup left open."""
+    line = lambda i: f"Line {'abcdefgh'[i % 8]} tells a story that goes on for a while."
+    marked = [f"<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{line(i)}</p></article><footer>Imprint</footer>" for i in range(40)]
+    rows = [(i, "u", html, "x") for i, html in enumerate([*marked, None, "", "<a " * 50_000, f"<p>{line(0)}" * 2000])]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
+    assert [got[i] for i in range(40)] == [f"Title\n{line(i)}" for i in range(40)]
+    assert got[40] == got[41] == "" and got[43] == "\n".join([line(0)] * 2000)
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_tiles_of_one_repeated_word():
+    assert tiles(np.full(100, 7, np.uint64), np.full(50_000, 7, np.uint64), 5) == [(0, 0, 100)]
+
+
+def test_long_texts_hash_like_short_ones(monkeypatch):
+    text = pa.array([" ".join(f"w{i}" for i in range(500)), "", "é " * 300])
+    whole = Words(text)
+    monkeypatch.setattr(words, "PIECE", 64)
+    assert (Words(text).hashes == whole.hashes).all() and (Words(text).rolling(7) == whole.rolling(7)).all()
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(2)
     for _ in range(100):

@@ -156,6 +156,33 @@ def test_mix_hits_targets(spark, odd_texts, share):
         assert abs(taken[s] - want[s]) <= max(30, 0.03 * want[s])
 
 
+def test_one_document_closes_the_gap_of_a_source(spark):
+    """Made-up rows without ids, all equal or all different."""
+    rows = [(None, "one two three four five", "a")] * 300 + [(None, f"word{i} " * 5, "b") for i in range(300)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.7).groupBy("target").sum("taken")
+    assert all(abs(r["target"] - r["sum(taken)"]) <= 3 for r in mix.collect())
+
+
+def test_varied_documents_are_preferred(spark):
+    rows = [(i, " ".join(f"w{k % (2 if i % 2 else 20)}" for k in range(20)), "a") for i in range(2000)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.3).filter("copies > 0").collect()
+    varied = sum(r["doc_id"] % 2 == 0 for r in mix)
+    assert len(mix) == 600 and 500 < varied < 600  # in proportion to 1 and 0.1: 545
+
+
+def test_recurring_lines_are_cut_out(spark):
+    own = lambda i: " ".join(f"{'abcdefghijklmnopqrstuvwxyz'[i]}{k}" for k in range(30))
+    texts = [f"All rights  reserved\n\n{own(i)}\nall rights reserved" for i in range(12)] + [None]
+    got = {r["doc_id"]: r["cleaned"] for r in quality_rules(documents(spark, texts, lambda i: "x")).collect()}
+    assert got == {i: f"\n{own(i)}" for i in range(12)} | {12: None}
+
+
+def test_hosts_of_many_labels(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 20_000 + "example.com/en/x")], "page_id long, url string")
+    rules = spark.createDataFrame([("example.com", "/en/", "block")], "host string, path string, verdict string")
+    assert url_verdicts(pages, rules).first()["verdict"] == "block"
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).filter("doc_id < 0")
     assert quality_rules(docs).count() == 0
