@@ -50,9 +50,11 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 @stage
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Near copies count once here and in
+    """Documents that pass the quality rules, without the lines that recur across
+    their source. Near copies count once here and in
     the line stage, so that the n-gram Jaccard join can keep one of them."""
-    return quality_rules(docs, copies_once=True).filter("kept").select(docs.columns)
+    judged = quality_rules(docs, copies_once=True).filter("kept").withColumn("text", F.col("cleaned"))
+    return judged.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 @stage
