@@ -86,9 +86,10 @@ def near_duplicates(
     links lead to, and ``kept`` marks the document that has it.
 
     Equal sets are one class. Each band key points its classes to the one that
-    meets most others in all its bands, so a common key costs one row for each
-    class and no pairs are written out; most keys of a group of copies name the
-    same few classes. The classes that keys connect form a group, in which
+    meets most others in all its bands. Of the classes that its keys point to, a
+    class links to the first only, and that one to the rest: a group of copies
+    shares these few, so it has hardly more links than classes, and no pairs are
+    written out. The classes that keys connect form a group, in which
     full sets are compared; groups of more than ``group_shingles`` shingles are
     cut into blocks, and each pair of blocks is a task of its own.
 
@@ -104,8 +105,11 @@ def near_duplicates(
     in_band = sent.select(F.col("class").alias("a"), F.explode("keys").alias("band"))
     shared = in_band.groupBy("band").agg(F.min("a").alias("low"), F.max("a").alias("high"), F.count("*").alias("size")).filter("low < high")
     met = stored(in_band.join(shared.select("band", "size"), "band"), "shared-bands")
-    hubs = met.join(met.groupBy("a").agg(F.sum("size").alias("meets")), "a").groupBy("band").agg(F.max(F.struct("meets", "a"))["a"].alias("b"))
-    candidates = met.join(hubs, "band").filter("a != b").select("a", "b").distinct()
+    hubs = met.join(met.groupBy("a").agg(F.sum("size").alias("meets")), "a").groupBy("band").agg(F.max(F.struct("meets", F.col("a").alias("b"))).alias("hub"))
+    pointed = met.join(hubs, "band").groupBy("a").agg(F.max("hub")["b"].alias("top"), F.collect_set("hub.b").alias("hubs"))
+    to_hubs = F.transform("hubs", lambda hub: F.struct(F.col("top").alias("a"), hub.alias("b")))
+    links = F.explode(F.concat(F.array(F.struct("a", F.col("top").alias("b"))), to_hubs)).alias("x")
+    candidates = pointed.select(links).select("x.a", "x.b").filter("a != b").distinct()
     groups = components(candidates).select(F.col("node").alias("class"), F.col("label").alias("group"))
 
     one = members.groupBy("class").agg(F.min(F.struct("id", "key")).alias("x"))
