@@ -32,6 +32,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.session import materialised
+
 REPORT_COLUMNS = (
     "table_name",
     "check_name",
@@ -175,6 +177,30 @@ def _row_checks(table_name: str, df: DataFrame, checks: Sequence[Check]) -> Data
     )
 
 
+def failing_checks(df: DataFrame, checks: Sequence[Check], name: str) -> DataFrame:
+    """``df`` with the array ``name``: the column names of the checks that each
+    row fails, in the order given; empty where it fails none.
+
+    Row checks are decided in place. Repeated keys are counted first, with a
+    partial aggregation, and stored once; they then meet the rows in a join that
+    Spark can split where one key has many rows.
+    """
+    columns, failures = df.columns, []
+    for i, check in enumerate(checks):
+        if check.kind in ROW_KINDS:
+            failures.append((check, _row_failure(check)))
+        elif check.kind in ("unique", "unique_combination"):
+            keyed = df.select(_key_text(df, check.columns).alias(f"_key{i}")).filter(f"_key{i} is not null")
+            repeated = materialised({"repeated-keys": keyed.groupBy(f"_key{i}").count().filter("count > 1").drop("count")})["repeated-keys"]
+            marked = repeated.withColumn(f"_again{i}", F.lit(True))
+            df = df.withColumn(f"_key{i}", _key_text(df, check.columns)).join(marked, f"_key{i}", "left")
+            failures.append((check, F.col(f"_again{i}").isNotNull()))
+        else:
+            raise ValueError(f"{check.kind} does not judge single rows")
+    failed = F.array_compact(F.array(*[F.when(fails, F.lit(check.column_name)) for check, fails in failures]).cast("array<string>"))
+    return df.select(*columns, failed.alias(name))
+
+
 KEYED_KINDS = ("unique", "unique_combination", "relationship")
 
 

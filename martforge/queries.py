@@ -30,7 +30,7 @@ from martforge.operators.facts import FACTS_SQL, sales_lines
 from martforge.operators.rollups import ORDER_AGGREGATES_SQL, ORDER_ROLLUP_SQL
 from martforge.operators.star import FACTS, build_marts
 from martforge.session import materialised
-from martforge.sources.extracts import extract_path, read_extract, read_extracts
+from martforge.sources.extracts import INVOICES, extract_path, read_extract, read_extracts
 
 # Report date of the registered customer-value jobs; recency counts to it.
 AS_OF = dt.date(2023, 10, 1)
@@ -508,6 +508,32 @@ def warehouse_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def invoice_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the flat invoice feed and return every line as stored: conforming
+    ones without reasons, the others with the columns they fail by."""
+    from martforge.plans.feeds import load_feed, stored_feed
+    from martforge.plans.storage import Warehouse
+
+    warehouse = Warehouse(spark, _fresh_root(spark))
+    checks = [check for _, checks in suites.SUITE_INVOICE_CONFORMANCE.tables for check in checks]
+    load_feed(warehouse, INVOICES, read_extract(spark, source_dir, INVOICES), checks, "load")
+    return stored_feed(warehouse, INVOICES)
+
+
+INVOICE_FEED_LOAD_SQL = """
+SELECT *, list_filter([
+    CASE WHEN invoice_no IS NULL THEN 'invoice_no' END,
+    CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+    CASE WHEN gender NOT IN ('M', 'F', 'U') THEN 'gender' END,
+    CASE WHEN quantity < 0 THEN 'quantity' END,
+    CASE WHEN unit_price < 0.01 THEN 'unit_price' END,
+    CASE WHEN COUNT(*) OVER (PARTITION BY invoice_no, product_id) > 1
+              AND (invoice_no IS NOT NULL OR product_id IS NOT NULL) THEN 'invoice_no,product_id' END
+], lambda x: x IS NOT NULL) AS reasons
+FROM raw_invoices
+"""
+
+
 def validation_history_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every suite of the rebuild under run id 'r1', retry the whole run,
     and return the run's history (the retry adds no rows)."""
@@ -710,7 +736,7 @@ def item_key_collision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls and exact distinct values of every column of every raw extract."""
-    from martforge.sources.extracts import EXTRACTS, INVOICES
+    from martforge.sources.extracts import EXTRACTS
 
     names = list(EXTRACTS) + [INVOICES]
     return audits.column_null_profile({n: read_extract(spark, source_dir, n) for n in names})
