@@ -37,6 +37,7 @@ from martforge.operators.suites import (
     Suite,
     run_suite,
 )
+from martforge.plans.erasure import erasure_requests, leaving_out
 from martforge.plans.history import append_history, read_history
 from martforge.plans.storage import StoredTable, Warehouse
 from martforge.sources.extracts import READERS
@@ -98,7 +99,8 @@ class RefreshRun:
     # ---- stages (each usable on its own) --------------------------------------
 
     def ingest(self) -> StageResult:
-        loaded = ingest_extracts(self.warehouse, self.source_dir, self.run_id, reader=READERS[self.source_format])
+        reader = leaving_out(erasure_requests(self.warehouse), READERS[self.source_format])
+        loaded = ingest_extracts(self.warehouse, self.source_dir, self.run_id, reader=reader)
         ok = all(r.status == "loaded" for r in loaded)
         rows = sum(r.row_count or 0 for r in loaded)
         return StageResult("ingest", "passed" if ok else "failed", rows)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 MANIFEST_SCHEMA = (
     "layer string, name string, path string, row_count bigint, run_id string, run_date date, version bigint"
 )
+# Stands in place of a layer: sets of tables published before it can't come back.
+FINAL = "_final"
 
 
 @dataclass(frozen=True)
@@ -71,22 +73,28 @@ class Warehouse:
             futures = {name: pool.submit(self.write, layer, name, df, run_id) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def publish(self, tables: Iterable[StoredTable], run_id: str, run_date: dt.date | None = None) -> None:
-        """Point readers at ``tables``; other tables of their layers stay as they are."""
+    def publish(
+        self, tables: Iterable[StoredTable], run_id: str, run_date: dt.date | None = None, final: bool = False
+    ) -> None:
+        """Point readers at ``tables``, all at once, also where they belong to several
+        layers; other tables of these layers stay as they are. After a ``final``
+        publication, no earlier set of tables can come back by ``withdraw``."""
         changed: dict[str, dict[str, StoredTable]] = {}
         for t in tables:
             changed.setdefault(t.layer, {})[t.name] = StoredTable(t.layer, t.name, t.path, t.row_count, run_id, run_date)
-        for layer, fresh in changed.items():
-            self._switch(layer, {**self.current(layer), **fresh})
+        if changed:
+            sets = {layer: {**self.current(layer), **fresh} for layer, fresh in changed.items()}
+            self._switch({**sets, FINAL: {}} if final else sets)
 
-    def _switch(self, layer: str, tables: Mapping[str, StoredTable]) -> None:
-        """Make ``tables`` the whole current set of ``layer``, in one file. An
-        empty set is a row without a table."""
+    def _switch(self, sets: Mapping[str, Mapping[str, StoredTable]]) -> None:
+        """Make each layer's tables its whole current set, in one file. An empty
+        set is a row without a table."""
         version = time.time_ns()
-        rows = [(layer, t.name, t.path, t.row_count, t.run_id, t.run_date, version) for t in tables.values()]
-        self.spark.createDataFrame(rows or [(layer, *[None] * 5, version)], MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.manifest_path)
+        rows = []
+        for layer, tables in sets.items():
+            named = [(layer, t.name, t.path, t.row_count, t.run_id, t.run_date, version) for t in tables.values()]
+            rows += named or [(layer, *[None] * 5, version)]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def manifest(self) -> DataFrame:
         """Every set of tables published so far, by layer and version."""
@@ -113,9 +121,10 @@ class Warehouse:
         find no tables."""
         if not any(t.run_id == run_id for t in self.current(layer).values()):
             return
-        published = self.manifest().filter(F.col("layer") == layer)
-        with_run = published.filter(F.col("run_id") == run_id).select("version").distinct()
-        self._switch(layer, self._set(published.join(with_run, "version", "left_anti")))
+        final = self.manifest().filter(F.col("layer") == FINAL).agg(F.max("version")).first()[0] or 0
+        published = self.manifest().filter((F.col("layer") == layer) & (F.col("version") >= final))
+        first = published.filter(F.col("run_id") == run_id).agg(F.min("version").alias("first"))
+        self._switch({layer: self._set(published.join(first, F.col("version") < F.col("first"), "left_semi"))})
 
     def stored_versions(self, layer: str, name: str) -> list[str]:
         """Folders of a table's versions in storage, complete or not."""

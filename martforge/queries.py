@@ -898,6 +898,17 @@ def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.category_demand_forecast(monthly_category_sales(spark, source_dir), 202306)
 
 
+def customer_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that each person will place in the six months from March 2023 on,
+    to choose whom to win back or reward; learned from the purchases before."""
+    return learning.customer_order_forecast(
+        core_orders(spark, source_dir),
+        core_customers(spark, source_dir),
+        core_order_payment(spark, source_dir),
+        dt.date(2023, 3, 1),
+    )
+
+
 def delivery_days_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted days from purchase to delivery from facts known at purchase."""
     core = _core(spark, source_dir)
