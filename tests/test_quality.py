@@ -148,3 +148,18 @@ def test_suite_spec_rejects_unknown_fields():
     spec["tables"][0]["checks"][0]["colour"] = "red"
     with pytest.raises(ValueError):
         suites.suite_from_spec(spec)
+
+
+def test_keys_that_share_a_hash_do_not_fail(spark, monkeypatch):
+    same_hash = lambda *columns: F.lit(1 << 20).cast("bigint")
+    monkeypatch.setattr(qc.F, "xxhash64", same_hash)
+    df = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), (None, 3)], "v string, w int")
+    got = _one(df, [qc.unique("v"), qc.unique("w"), qc.unique_combination("v", "w")])
+    assert [(r.row_count, r.failing_rows, r.failing_values) for r in got.values()] == [(4, 2, 1), (4, 2, 1), (4, 0, 0)]
+
+
+def test_unique_shuffles_hashes_not_keys(spark):
+    """Of keys that don't repeat, only fixed-width hashes are stored and shuffled."""
+    df = spark.range(10).select(F.repeat(F.lit("k"), 1000).alias("prefix"), "id").select(F.concat("prefix", "id").alias("v"))
+    hashes = qc._repeated_keys(qc._tagged([("t", df, [(0, qc.unique("v"))])]))
+    assert [(r["_key"], r["_n"]) for r in hashes.collect()] == [(None, 10)]
