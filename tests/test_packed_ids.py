@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martforge.functions import packed, unpacked
 from martforge.operators.relational import packed_ids, text_ids
+from martforge.plans.storage import Warehouse
+from martforge.session import work_root
 
 IDS = ["0f" * 16, "0F" * 16, "abc", "ab", "AB", "", "é ", "01ab", "\x01\xab", "c-1", None]  # made up
 
@@ -21,3 +23,10 @@ def test_hexadecimal_ids_take_half_the_room(spark):
     size = spark.createDataFrame([("0f" * 16,)], "v string").select(F.octet_length(packed("v"))).first()[0]
     assert size == 17
     assert spark.range(1).select(unpacked(packed(F.lit("7")))).first()[0] == "7"
+
+
+def test_stored_random_ids_are_compressed(spark):
+    ids = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("order_id")).coalesce(1)
+    table = Warehouse(spark, f"{work_root(spark)}/compressed").write("core", "ids", ids, "r")
+    size = spark.read.format("binaryFile").load(f"{table.path}/*.parquet").agg(F.sum("length")).first()[0]
+    assert size < 20000 * 20
