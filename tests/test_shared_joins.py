@@ -1,4 +1,5 @@
-"""The facts share their joins, and reviews are shuffled only where ids repeat."""
+"""The facts share their joins, reviews are shuffled only where ids repeat, and a
+stopped rebuild goes on with the tables it has published."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.core import build_core, core_order_reviews, core_order_reviews_apart
 from martforge.operators.star import FACTS, all_marts, build_marts
+from martforge.plans.refresh import RefreshRun
 
 AS_OF = dt.date(2023, 10, 1)
 TIMES = "order_purchase_timestamp string, order_approved_at string, order_delivered_carrier_date string, order_delivered_customer_date string, order_estimated_delivery_date string"
@@ -79,3 +81,20 @@ def test_reviews_with_an_id_of_their_own_stay_in_place(spark):
     raw = made_up_extracts(spark)["raw_order_reviews"]
     assert contents(core_order_reviews_apart(raw)) == contents(core_order_reviews(raw))
     assert core_order_reviews_apart(raw).count() == 4
+
+
+def test_a_resumed_run_keeps_what_it_has_published(spark, sf_tiny, tmp_path):
+    run = lambda **kw: RefreshRun(spark, sf_tiny, str(tmp_path), AS_OF, **kw)
+    paths = lambda r, layer: {t.path for t in r.warehouse.current(layer).values()}
+    first = run(stop_after="core")
+    rows = {r.stage: r.row_count for r in first.run()}
+    staged, built = paths(first, "staging"), paths(first, "core")
+    again = run(resume=True)
+    assert [r.status for r in again.run()] == ["passed"] * 8
+    assert {r.stage: r.row_count for r in again.results if r.stage in rows} == rows
+    assert (paths(again, "staging"), paths(again, "core")) == (staged, built)
+    # Core tables older than the staged extracts are built anew.
+    run(stop_after="ingest").run()
+    later = run(resume=True, stop_after="core")
+    later.run()
+    assert not paths(later, "staging") & staged and not paths(later, "core") & built
