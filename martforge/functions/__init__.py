@@ -1,7 +1,7 @@
 """Column expressions shared by the models. All are built-in Spark SQL functions
 except ``fold_accents``, a vectorised pandas UDF for Unicode decomposition."""
 
-from martforge.functions.keys import composite_hash_key, hash_key, packed, surrogate_key, unpacked
+from martforge.functions.keys import composite_hash_key, hash_key, packed, surrogate_key, tight, unpacked, untight
 from martforge.functions.numeric import to_money, to_whole
 from martforge.functions.temporal import (
     date_key,
@@ -26,8 +26,10 @@ __all__ = [
     "parse_date",
     "parse_timestamp",
     "surrogate_key",
+    "tight",
     "to_money",
     "to_whole",
     "unpacked",
+    "untight",
     "year_month",
 ]

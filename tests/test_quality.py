@@ -163,3 +163,28 @@ def test_unique_shuffles_hashes_not_keys(spark):
     df = spark.range(10).select(F.repeat(F.lit("k"), 1000).alias("prefix"), "id").select(F.concat("prefix", "id").alias("v"))
     hashes = qc._repeated_keys(qc._tagged([("t", df, [(0, qc.unique("v"))])]))
     assert [(r["_key"], r["_n"]) for r in hashes.collect()] == [(None, 10)]
+
+
+def test_a_key_and_what_it_is_the_md5_of_are_judged_apart(spark):
+    """Made-up keys: repeated ids under different keys, and one key of two ids."""
+    rows = [("a", 1), ("a", 1), ("b", 1), ("b1", 1), ("b", 11), (None, 1), (None, 1), ("c", 2)]
+    df = spark.createDataFrame(rows, "id string, n int").withColumn("pk", F.md5(F.concat("id", "n")))
+    moved = df.withColumn("pk", F.when(F.col("id") == "a", F.uuid()).otherwise(F.col("pk")))
+    for table, expected in ((df, (4, 2)), (moved, (2, 1))):
+        checks = [qc.unique_combination("id", "n"), qc.unique("pk", md5_of=["id", "n"])]
+        got = _one(table.localCheckpoint(), checks)
+        assert (got["unique_combination", "id,n"].failing_rows, got["unique_combination", "id,n"].failing_values) == (4, 2)
+        assert (got["unique", "pk"].failing_rows, got["unique", "pk"].failing_values) == expected
+
+
+def test_a_key_shares_its_hash_with_what_it_is_the_md5_of(spark):
+    df = spark.range(10).select(F.col("id").cast("string").alias("v")).withColumn("pk", F.md5("v"))
+    tagged = qc._tagged([("t", df, [(0, qc.unique("pk", md5_of=["v"])), (1, qc.unique("v"))])])
+    assert (tagged.count(), tagged.filter("_first").count()) == (20, 10)
+
+
+def test_relationships_to_one_parent_are_counted_apart(spark):
+    parent = spark.createDataFrame([("1",), ("2",)], "id string")
+    child = spark.createDataFrame([("1", "3"), ("3", "3"), (None, "2")], "a string, b string")
+    got = _one(child, [qc.relationship("a", "p", "id"), qc.relationship("b", "p", "id")], {"p": parent})
+    assert [(r.row_count, r.failing_rows) for r in (got["relationship", "a"], got["relationship", "b"])] == [(3, 1), (3, 2)]
